@@ -83,3 +83,19 @@ def local_session(app: str = "voxsky", cores: str = "*", shuffle_partitions: int
     )
     spark.sparkContext.setLogLevel("ERROR")
     return apply_defaults(spark)
+
+
+def output_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder for files a job writes when the caller named none.
+
+    Under the shared checkpoint folder when one is configured; in local mode
+    without one, under a new temporary folder (the files stay on this host).
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if d:
+        return f"{d.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        return tempfile.mkdtemp(prefix=f"voxsky-{name}-")
+    raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass an output folder")
