@@ -204,3 +204,10 @@ SELECT visit, ccd, x, y, min(flux) AS flux FROM cells
 WHERE ccd BETWEEN 1 AND 60 AND x BETWEEN 0 AND 31 AND y BETWEEN 0 AND 63 AND flux IS NOT NULL AND NOT isnan(flux)
 GROUP BY ALL
 """
+
+LATE_META_TILE_JOIN = f"""
+WITH {CURRENT_META_CTE},
+t AS (SELECT DISTINCT visit, ccd, x0, y0 FROM exposure_tiles)
+SELECT t.visit, t.ccd, t.x0, t.y0, m.band, m.flux_mag0, m.received_at AS meta_received_at
+FROM t LEFT JOIN cur m USING (visit, ccd)
+"""

@@ -80,9 +80,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Open ``path`` (a Parquet file or folder of files) as a streaming source."""
+    """Open ``path`` (a folder of Parquet files, or one file) as a streaming source.
+
+    A single file is addressed by a glob that matches only itself, since the
+    file stream source watches folders.  New files in the folder are picked
+    up by later triggers.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, path):
+        path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
