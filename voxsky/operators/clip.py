@@ -69,7 +69,10 @@ def sigma_clip_converge(df: DataFrame, by: Sequence[str], value: str, k: float =
     point; steps after convergence return the accumulator unchanged.
     """
     n_div = "size(acc.a)" if ddof == 0 else f"(size(acc.a) - {int(ddof)})"
-    kept = f"filter(acc.a, x -> x >= acc.m - {float(k)} * acc.s AND x <= acc.m + {float(k)} * acc.s)"
+    within = f"filter(acc.a, x -> x >= acc.m - {float(k)} * acc.s AND x <= acc.m + {float(k)} * acc.s)"
+    # Inclusive bounds always keep a value in exact arithmetic; if rounding of
+    # the mean rejects every value (a constant group), the group is kept whole.
+    kept = f"IF(size({within}) = 0, acc.a, {within})"
     step = f"""
       CASE
         WHEN acc.done THEN acc

@@ -61,8 +61,9 @@ r(patch_id, x, y, a, p, done) AS (
   UNION ALL
   SELECT patch_id, x, y, na, p + CASE WHEN len(na) < len(a) THEN 1 ELSE 0 END, len(na) = len(a)
   FROM (
-    SELECT *, list_filter(a, lambda e: e >= m - 5 * s AND e <= m + 5 * s) AS na
-    FROM (SELECT *, list_avg(a) AS m, list_stddev_pop(a) AS s FROM r WHERE NOT done)
+    SELECT * EXCLUDE (f), CASE WHEN len(f) = 0 THEN a ELSE f END AS na
+    FROM (SELECT *, list_filter(a, lambda e: e >= m - 5 * s AND e <= m + 5 * s) AS f
+          FROM (SELECT *, list_avg(a) AS m, list_stddev_pop(a) AS s FROM r WHERE NOT done))
   )
 )
 SELECT patch_id, x, y, len(a)::BIGINT AS n_kept, list_sum(a) AS total, p::INT AS passes FROM r WHERE done

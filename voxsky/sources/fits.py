@@ -126,7 +126,7 @@ def padded(n: int) -> int:
 
 def open_input(path: str):
     fs, p = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
-    return fs.open_input_stream(p)
+    return fs.open_input_stream(p, compression=None)
 
 
 def open_output(path: str):
@@ -134,7 +134,7 @@ def open_output(path: str):
     parent = p.rsplit("/", 1)[0]
     if parent:
         fs.create_dir(parent, recursive=True)
-    return fs.open_output_stream(p)
+    return fs.open_output_stream(p, compression=None)
 
 
 def open_random(path: str):
