@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -44,6 +44,34 @@ def clip_pass(df: DataFrame, by: Sequence[str], value: str, k: float, ddof: int
     return df.join(stats, list(by)).where(keep).drop("_m", "_s")
 
 
+def clip_flags(
+    df: DataFrame, by: Sequence[str], value: str, k: float = 5.0, passes: int = 2, ddof: int = 1, inclusive: bool = False,
+    prefix: str = "_keep",
+) -> DataFrame:
+    """Add boolean columns ``{prefix}1 .. {prefix}N``: kept after each clipping pass.
+
+    Every pass's mean and sd are window aggregates over the group, restricted
+    to the rows the previous pass kept (``avg`` / ``stddev`` skip nulls).  All
+    windows share one partitioning and order, so the whole clip is one sort
+    of the input -- no self-join, no second scan -- and when the input is
+    already clustered by ``by`` it adds no exchange either.
+    """
+    w = Window.partitionBy(*by)
+    sd = F.stddev_samp if ddof == 1 else F.stddev_pop
+    v = F.col(value).cast("double")
+    prev: Column = F.lit(True)
+    out = df
+    for i in range(1, passes + 1):
+        vv = F.when(prev, v)
+        m, s = F.avg(vv).over(w), sd(vv).over(w)
+        lo, hi = m - F.lit(k) * s, m + F.lit(k) * s
+        keep = (v >= lo) & (v <= hi) if inclusive else (v > lo) & (v < hi)
+        name = f"{prefix}{i}"
+        out = out.withColumn(name, F.coalesce(prev & keep, F.lit(False)))
+        prev = F.col(name)
+    return out
+
+
 def sigma_clip(
     df: DataFrame, by: Sequence[str], value: str, k: float = 5.0, passes: int = 2, ddof: int = 1, inclusive: bool = False
 ) -> list[DataFrame]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from voxsky.functions.masks import BAD_BITS, has_any_bits, has_no_bits, plane_bit
 from voxsky.functions.scalar import is_finite, patch_xy
 from voxsky.operators.cells import in_box, keep_first_by_order, redimension_report, square_grid
-from voxsky.operators.clip import clip_pass, sigma_clip_converge
+from voxsky.operators.clip import clip_flags, sigma_clip_converge
 from voxsky.operators.components import label_components
 from voxsky.sources.tables import read_table
 
@@ -48,7 +48,9 @@ def clean_stack_of(raw: DataFrame) -> DataFrame:
     """
     kept = raw.where(in_box(_stack_bounds()) & is_finite("v")).repartition(*PIXEL)
     order = [F.col("v"), F.col("variance").isNull(), F.col("variance"), F.col("mask")]
-    return keep_first_by_order(kept, CELL, order, ["v", "variance", "mask"]).select(*STACK_COLS)
+    # Grouping keys lead with the pixel so the de-duplication's sort order also
+    # serves the per-pixel windows that follow.
+    return keep_first_by_order(kept, PIXEL + ["t"], order, ["v", "variance", "mask"]).select(*STACK_COLS)
 
 
 def clean_stack(spark: SparkSession, root: str) -> DataFrame:
@@ -94,34 +96,30 @@ def plain_coadd_of(cells: DataFrame) -> DataFrame:
 
 def clipped_passes(cells: DataFrame, k: float = 5.0, passes: int = 2) -> list[DataFrame]:
     """Strict sample-sd clipping per pixel; survivors after each pass."""
-    out, cur = [], cells
-    for _ in range(passes):
-        cur = clip_pass(cur, PIXEL, "v", k, ddof=1, inclusive=False)
-        out.append(cur)
-    return out
+    flagged = clip_flags(cells, PIXEL, "v", k, passes, ddof=1, inclusive=False)
+    return [flagged.where(F.col(f"_keep{i}")).drop(*[f"_keep{j}" for j in range(1, passes + 1)]) for i in range(1, passes + 1)]
 
 
 def stack_clipped_coadd(spark: SparkSession, root: str, k: float = 5.0, passes: int = 2) -> DataFrame:
-    """Declarative co-add: clip each pixel twice at k sigma (strict, sample sd), sum survivors."""
-    survivors = clipped_passes(clean_stack(spark, root), k, passes)[-1]
-    return survivors.groupBy(*PIXEL).agg(
+    """Declarative co-add: clip each pixel twice at k sigma (strict, sample sd), sum survivors.
+
+    Plan: one scan, one exchange (cells hashed by pixel), one sort; the
+    de-duplication, both clipping windows and the final sum all reuse it.
+    """
+    flagged = clip_flags(clean_stack(spark, root), PIXEL, "v", k, passes, ddof=1, inclusive=False)
+    last = F.col(f"_keep{passes}")
+    return flagged.where(last).groupBy(*PIXEL).agg(
         F.count(F.lit(1)).alias("n_kept"), F.sum(F.col("v").cast("double")).alias("total")
     )
 
 
 def stack_clip_survivors(spark: SparkSession, root: str, k: float = 5.0) -> DataFrame:
-    """Cells per patch before clipping and after each of the two passes."""
-    cells = clean_stack(spark, root)
-    p1, p2 = clipped_passes(cells, k, 2)
-    tagged = (
-        cells.select("patch_id", F.lit(0).alias("stage"))
-        .unionByName(p1.select("patch_id", F.lit(1).alias("stage")))
-        .unionByName(p2.select("patch_id", F.lit(2).alias("stage")))
-    )
-    return tagged.groupBy("patch_id").agg(
-        F.count_if(F.col("stage") == 0).cast("bigint").alias("n_cells"),
-        F.count_if(F.col("stage") == 1).cast("bigint").alias("n_pass1"),
-        F.count_if(F.col("stage") == 2).cast("bigint").alias("n_pass2"),
+    """Cells per patch before clipping and after each of the two passes (one pass over the cells)."""
+    flagged = clip_flags(clean_stack(spark, root), PIXEL, "v", k, 2, ddof=1, inclusive=False)
+    return flagged.groupBy("patch_id").agg(
+        F.count(F.lit(1)).alias("n_cells"),
+        F.count_if("_keep1").cast("bigint").alias("n_pass1"),
+        F.count_if("_keep2").cast("bigint").alias("n_pass2"),
     )
 
 
@@ -154,12 +152,12 @@ def visit_weights_of(cells: DataFrame, k: float = 3.0, passes: int = 2) -> DataF
     are dropped.  The result has one row per patch and visit, a small table.
     """
     var = good_cell(cells).select("patch_id", "t", F.col("variance").cast("double").alias("var"))
-    n_good = var.groupBy("patch_id", "t").agg(F.count(F.lit(1)).alias("n_good"))
-    cur = var
-    for _ in range(passes):
-        cur = clip_pass(cur, ["patch_id", "t"], "var", k, ddof=0, inclusive=True)
-    mean_var = cur.groupBy("patch_id", "t").agg(F.avg("var").alias("mean_var"))
-    w = mean_var.join(n_good, ["patch_id", "t"]).withColumn("weight", F.try_divide(F.lit(1.0), F.col("mean_var")))
+    flagged = clip_flags(var, ["patch_id", "t"], "var", k, passes, ddof=0, inclusive=True)
+    kept = F.col(f"_keep{passes}")
+    per = flagged.groupBy("patch_id", "t").agg(
+        F.count(F.lit(1)).alias("n_good"), F.avg(F.when(kept, F.col("var"))).alias("mean_var")
+    )
+    w = per.withColumn("weight", F.try_divide(F.lit(1.0), F.col("mean_var")))
     return w.where(is_finite("weight") & (F.col("weight") > 0)).select("patch_id", "t", "n_good", "mean_var", "weight")
 
 
