@@ -68,3 +68,33 @@ def py_tract_geometry(scale_arcsec: float, radius_deg: float, patch_inner: int)
     s = scale_arcsec / 3600.0
     r = math.ceil(radius_deg / s)
     return s, r, math.ceil(2 * r / patch_inner)
+
+
+def stg_tract_to_sky(px: Column, py: Column, ra0: Column, dec0: Column, scale: Column, r: Column) -> tuple[Column, Column]:
+    """(ra, dec) in degrees of tract pixel (px, py), inverting x = R - xi / s, y = R + eta / s."""
+    xi = F.radians((r - px) * scale)
+    eta = F.radians((py - r) * scale)
+    d0 = F.radians(dec0)
+    rho = F.sqrt(xi * xi + eta * eta)
+    c = 2 * F.atan(rho / 2)
+    safe = F.when(rho == 0, F.lit(1.0)).otherwise(rho)
+    dec = F.when(rho == 0, d0).otherwise(F.asin(F.cos(c) * F.sin(d0) + eta * F.sin(c) * F.cos(d0) / safe))
+    ra = F.radians(ra0) + F.atan2(xi * F.sin(c), rho * F.cos(d0) * F.cos(c) - eta * F.sin(d0) * F.sin(c))
+    return F.pmod(F.degrees(ra), F.lit(360.0)), F.degrees(dec)
+
+
+def tan_sky_to_pixel(ra: Column, dec: Column, prefix: str = "") -> tuple[Column, Column]:
+    """Zero-based pixel (x, y) of (ra, dec) degrees under the row's TAN WCS (inverse of :func:`tan_pixel_to_sky`)."""
+
+    def c(name: str) -> Column:
+        return F.col(prefix + name)
+
+    a, d = F.radians(ra), F.radians(dec)
+    a0, d0 = F.radians(c("crval1")), F.radians(c("crval2"))
+    cosc = F.sin(d0) * F.sin(d) + F.cos(d0) * F.cos(d) * F.cos(a - a0)
+    xi = F.degrees(F.cos(d) * F.sin(a - a0) / cosc)
+    eta = F.degrees((F.cos(d0) * F.sin(d) - F.sin(d0) * F.cos(d) * F.cos(a - a0)) / cosc)
+    det = c("cd11") * c("cd22") - c("cd12") * c("cd21")
+    u = (c("cd22") * xi - c("cd12") * eta) / det
+    v = (-c("cd21") * xi + c("cd11") * eta) / det
+    return u + c("crpix1") - 1, v + c("crpix2") - 1
