@@ -56,11 +56,42 @@ def _tiles_of(q: Column, n: Column, r: int, tile: int) -> Column:
     return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
 
 
-def _axis_pairs(p: Column, n: Column, r: int, tile: int, mode: str) -> Column:
+def _axis_pairs_general(p: Column, n: Column, r: int, tile: int, mode: str) -> Column:
     imgs = _images(p, n, r, mode)
     return F.flatten(F.transform(imgs, lambda q: F.transform(_tiles_of(q, n, r, tile), lambda t: F.struct(q.alias("q"), t.alias("t")))))
 
 
+def _axis_pairs(p: Column, n: Column, r: int, tile: int, mode: str) -> Column:
+    """(image position, tile) pairs for one axis.
+
+    When the halo is narrower than the grid (one reflection at most) and the
+    tile than the halo is wide, each position has at most three images and
+    each image at most two tiles: a fixed-size array of candidates with
+    nulls for the absent ones, built without lambda functions (which Spark
+    evaluates element by element outside generated code).  Otherwise the general form with
+    higher-order functions is used.
+    """
+    if tile <= r:
+        return _axis_pairs_general(p, n, r, tile, mode)
+    if mode == "zero":
+        cands = [p]
+    elif mode == "symmetric":
+        cands = [p, -p - 1, 2 * n - 1 - p]
+    else:
+        cands = [p, -p, 2 * n - 2 - p]
+    nt = F.ceil(n / tile).cast("int")
+    items = []
+    for k, q in enumerate(cands):
+        ok = (q >= -r) & (q <= n - 1 + r) if k == 0 else (q >= -r) & (q <= n - 1 + r) & (q != p)
+        lo = F.greatest(F.floor((q - r) / tile).cast("int"), F.lit(0))
+        hi = F.least(F.floor((q + r) / tile).cast("int"), nt - 1)
+        items.append(F.when(ok & (lo <= hi), F.struct(q.cast("int").alias("q"), lo.alias("t"))))
+        items.append(F.when(ok & (hi > lo), F.struct(q.cast("int").alias("q"), hi.alias("t"))))
+    # Null entries are dropped after the explode; filtering here would need
+    # an interpreted lambda per element.
+    return F.when(n > r, F.array(*items)).otherwise(_axis_pairs_general(p, n, r, tile, mode))
+
+
 def halo_rows(cells: DataFrame, keys: Sequence[str], value_cols: Sequence[str], r: int, tile: int, mode: str) -> DataFrame:
     """Cells routed to tiles: ``keys, tx, ty, tz, qx, qy, qz, values...``.
 
@@ -73,7 +104,7 @@ def halo_rows(cells: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
         *[_axis_pairs(F.col(a), F.col(d), r, tile, mode).alias(f"_{a}") for a, d in zip(AXES, DIMS)],
     )
     for a in AXES:
-        e = e.withColumn(f"_{a}", F.explode(f"_{a}"))
+        e = e.withColumn(f"_{a}", F.explode(f"_{a}")).where(F.col(f"_{a}").isNotNull())
     data = e.select(
         *keys, *DIMS,
         *[F.col(f"_{a}.t").alias(f"t{a}") for a in AXES],
