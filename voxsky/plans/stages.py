@@ -71,12 +71,17 @@ def materialize(df: DataFrame) -> DataFrame:
     lineage and survives lost executors.  Without one the rows are persisted
     in memory and on local disk, and lost blocks are recomputed from lineage.
     """
+    from pyspark import StorageLevel
+
     spark = df.sparkSession
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if d:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(d)
-        return df.checkpoint(eager=True)
-    from pyspark import StorageLevel
-
+        # Writing a checkpoint recomputes its input unless it is cached, so
+        # the rows are computed once, written, and the cache released.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
     return df.persist(StorageLevel.MEMORY_AND_DISK)
