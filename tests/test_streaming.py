@@ -32,7 +32,8 @@ def test_coadd_restart_neither_loses_nor_double_counts(spark, odd):
     src = os.path.join(odd, "stack_cells.parquet")
     t = pq.read_table(src)
     repeat = t.slice(0, 500)
-    # A later delivery of existing cells with a smaller value must replace them.
+    # Made up for the test: a later delivery of existing cells with a smaller
+    # value, which must replace them, and exact repeats, which must not count.
     import pyarrow as pa
     import pyarrow.compute as pc
 

@@ -2,7 +2,7 @@
 and maps.
 
 Writers run inside ``groupBy(key).applyInArrow``: each group writes one file
-through ``pyarrow.fs`` and returns a manifest row, so the driver only sees
+through ``pyarrow.fs`` and returns a manifest row, so Spark's driver only sees
 the manifest.  Readers list files with Spark's ``binaryFile`` source without
 loading their bytes, then each task opens its file and streams it.
 """
