@@ -50,7 +50,7 @@ class _Passages:
 
     def anchors(self, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Item and offset of the rarest word of every window, given how often documents use each word."""
-        item, offset = [], []
+        item, offset = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for k, ids in enumerate(self.ids):
             counts = frequency[ids]
             size = self.window[k]
@@ -123,7 +123,7 @@ def _search(passages: _Passages, near: int):
                     batch.column(0),
                     pa.array(length),
                     pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                    pa.array([list(names[x]) for x in items], pa.list_(pa.string())),
+                    pa.array([sorted(set(names[x])) for x in items], pa.list_(pa.string())),
                     pa.array(close),
                 ],
                 ["doc_id", "n_words", "spans", "items", "near"],
@@ -144,7 +144,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, near:
 
     Null or empty texts have no words; items without words or without an id
     are never found.  Items that repeat an id are one item.  Other columns are
-    ignored.
+    ignored.  Repeated documents are reported one by one, or as one if the
+    benchmark takes several passes.
 
     The benchmark is the query set: it is sent to the tasks in blocks of at
     most ``block`` items, and a larger benchmark takes a pass for each block.

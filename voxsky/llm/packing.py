@@ -9,14 +9,16 @@ pieces of its length.
 
 from __future__ import annotations
 
+import base64
 import bisect
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from voxsky.llm.common import saved, small_batches
 
@@ -24,62 +26,70 @@ END = b"\0\0\0\0"
 PIECE = "piece int, start bigint, length bigint, ids binary"
 
 
-class _ChunkIds(dict):
-    """Token ids of text chunks that begin at a space, as little-endian unsigned 32-bit bytes."""
+# How this vocabulary parts a text before merging bytes, as its publishers state it.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A space that no visible character follows.
+LOOSE_SPACE = r" (?:[\s\x0b\x1c-\x1f\x85\p{Z}]|$)"
 
-    def __init__(self, tokenizer_path: str):
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
+class _Encoder:
+    """Token ids of many texts at once.
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in encoded]
-
-    def learn(self, chunks: set[str]) -> None:
-        new = [c for c in chunks if c not in self]
-        if len(self) + len(new) > 2_000_000:
-            self.clear()
-            new = list(chunks)
-        self.update(zip(new, self.encode(new), strict=True))
-
-
-def _chunks(text: str) -> list[str] | None:
-    """``text`` cut before each single space, or None where white space runs together.
-
-    The tokenizer starts a new token at a space that a visible character
-    follows, so such chunks can be encoded one by one, and remembered.
+    The tokenizer starts a new token at every space that a visible character
+    follows, so each distinct word of a batch is encoded once, with the space
+    before it, and texts are put together from the ids of their words.
     """
-    parts = text.split(" ")
-    for part in parts[1:]:
-        if not part or part[0].isspace():
-            return None
-    return [parts[0], *(" " + p for p in parts[1:])]
-
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
+    def __init__(self, ranks_path: str):
+        import tiktoken
+
+        with open(ranks_path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, rank in ranks.items():
+            self.sizes[rank] = len(token)
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.encoding.encode_ordinary(text), "<u4")
+
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        loose = pc.match_substring_regex(texts, LOOSE_SPACE)
+        split = pc.split_pattern(pc.if_else(loose, "", texts), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(distinct)], pa.int32()), distinct), " ")
+        ids = self.encode(" " + joined[0].as_py())
+        ends = np.cumsum(pc.binary_length(distinct).to_numpy() + 1)
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), ends, side="right")
+        starts = np.concatenate([[0], ends[:-1]])
+        index, bounds = words.indices.to_numpy(), split.offsets.to_numpy() - split.offsets[0].as_py()
+        for text, whole, start, end in zip(texts, loose.to_pylist(), bounds[:-1], bounds[1:], strict=True):
+            text = text.as_py()
+            first = self.encode(text if whole else text.partition(" ")[0])
+            each = index[start + 1 : end]
+            size = ends[each] - starts[each]
+            at = np.repeat(starts[each] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            yield np.concatenate([first, ids[at]])
+
+
+def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 2048) -> DataFrame:
     """Token ids of every document and the end id 0, cut into pieces of at most ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document
     before the piece), ``length`` and ``ids`` (little-endian unsigned 32-bit).
     Only documents longer than ``capacity`` are cut; all their pieces but the
     first are full.  A null or empty text is the end id alone.  Repeated rows
-    are repeated documents.  Other columns are ignored.  ``tokenizer_path``
+    are repeated documents.  Other columns are ignored.  ``ranks_path``
     must exist on every executor.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        known = _ChunkIds(tokenizer_path)
-        for batch in small_batches(batches, 8 << 20):
-            texts = batch.column(1).fill_null("").to_pylist()
-            cut = [_chunks(t) for t in texts]
-            known.learn(set().union(*(c for c in cut if c)))
-            whole = iter(known.encode([t for t, c in zip(texts, cut, strict=True) if c is None]))
+        encoder = _Encoder(ranks_path)
+        for batch in small_batches(batches):
             owner, piece, start, length, ids = [], [], [], [], []
-            for row, chunks in enumerate(cut):
-                tokens = (next(whole) if chunks is None else b"".join(map(known.__getitem__, chunks))) + END
+            for row, tokens in enumerate(encoder.encode_all(batch.column(1).fill_null(""))):
+                tokens = tokens.tobytes() + END
                 total, at, k = len(tokens) // 4, 0, 0
                 while at < total:
                     size = (total - at) % capacity or min(capacity, total - at)
@@ -209,10 +219,10 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             yield pa.RecordBatch.from_arrays(arrays, [*names, "sequence_id", "offset"])
 
     place = place.drop("_group", "_before")
-    shape = place.drop("_rank").schema.add("sequence_id", "bigint").add("offset", "bigint")
+    shape = place.drop("_rank").schema.add("sequence_id", T.LongType()).add("offset", T.LongType())
     return place.mapInArrow(rows, shape)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048) -> DataFrame:
     """Tokenize and pack whole documents: the pieces with their ids, sequence and place."""
-    return pack(saved(token_pieces(docs, tokenizer_path, capacity), "pieces"), capacity)
+    return pack(saved(token_pieces(docs, ranks_path, capacity), "pieces"), capacity)
