@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 import numpy_ref as ref
+from voxsky.functions.scalar import c_format
 from voxsky.plans import exposures
 
 
@@ -67,3 +68,7 @@ def test_export_flux_csv_lines(spark, sf01):
         parts = r.line.split(",")
         assert len(parts) == 5 and int(parts[0]) == r.visit_no and int(parts[2]) == r.row and int(parts[3]) == r.col
         assert parts[4] == "nan" or len(parts[4].split(".")[1]) == 3
+    # 0.0625 and 257.625 lie halfway between two printed values; C takes the even one.
+    one = spark.createDataFrame([([0.0625, float("nan"), 1.5],), ([257.625],)], "v array<double>")
+    assert [r[0] for r in one.select(c_format("v", "%.3f")).collect()] == ["0.062,nan,1.500", "257.625"]
+    assert one.select(c_format("v", "%1.4e")).collect()[1][0] == "2.5762e+02"

@@ -95,3 +95,16 @@ def test_fits_ingest_from_written_exposures(spark, sf01):
     assert cells.exceptAll(orig).count() == 0 and orig.exceptAll(cells).count() == 0
     m = files.read_fits_meta(spark, out).where("error IS NULL").select("visit", "ccd", "flux_mag0")
     assert m.exceptAll(meta.select("visit", "ccd", "flux_mag0").join(m.select("visit", "ccd"), ["visit", "ccd"])).count() == 0
+
+
+def test_files_cut_short_are_named_and_give_no_tiles(spark):
+    d = tempfile.mkdtemp(prefix="cut-")
+    whole = np.ones((4, 5, 6, 3), dtype=np.float32)
+    for subject in ("0001", "0002"):
+        nifti.write_volume(os.path.join(d, subject, "dwi.nii.gz"), whole, np.eye(4))
+    with open(os.path.join(d, "0002", "dwi.nii.gz"), "r+b") as f:
+        f.truncate(os.path.getsize(f.name) // 2)
+    assert {(r.subject, r.vol) for r in files.read_nifti_tiles(spark, d).collect()} == {("0001", 0), ("0001", 1), ("0001", 2)}
+    found = {r.subject: r for r in files.read_nifti_affines(spark, d).collect()}
+    assert found["0001"].error is None and found["0001"].n_vols == 3
+    assert found["0002"].error and found["0002"].nx is None

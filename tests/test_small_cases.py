@@ -15,6 +15,7 @@ from voxsky.operators.clip import clip_pass, sigma_clip_converge
 from voxsky.operators.components import label_grid
 from voxsky.operators.lstsq import design_matrix, eigen_decompose, fit_block
 from voxsky.operators.stencil import nlmeans_kernel
+from voxsky.plans import stack
 from voxsky.plans.dti import fa_expr
 from voxsky.plans.dwi_mask import dilate_faces, noise_sigma_of, otsu_of
 from voxsky.plans.stack import clipped_passes, weighted_coadd_of
@@ -201,3 +202,19 @@ def test_labels_match_flood_fill(points):
 def test_clip_pass_keeps_strict_bounds(spark):
     df = spark.createDataFrame([("g", float(v)) for v in [1, 2, 3]], "g string, v double")
     assert clip_pass(df, ["g"], "v", 1.0, ddof=1).count() == 1
+
+
+def test_detection_ignores_pixels_without_a_positive_variance(spark):
+    rows = [(1, 5, 5, 9.0, 0.0, False), (1, 8, 8, 9.0, -1.0, False), (1, 11, 11, 9.0, 1.0, False), (1, 14, 14, 9.0, float("nan"), False), (1, 3, 3, 9.0, None, False)]
+    coadd = spark.createDataFrame(rows, "patch_id bigint, x bigint, y bigint, v double, variance double, no_data boolean")
+    found = stack.footprints_of(coadd).collect()
+    assert [(r.peak_x, r.peak_y) for r in found] == [(11, 11)]
+
+
+def test_coadd_psf_covers_every_patch(spark, sf001):
+    from voxsky.plans import survey
+
+    patches = stack.coadd_provenance(spark, sf001).where("used").select("patch_id").distinct().count()
+    rows = survey.coadd_psf_model(spark, sf001).collect()
+    assert len(rows) == patches
+    assert all(r.min_input_sigma - 1e-9 <= r.psf_sigma <= r.max_input_sigma + 1e-9 for r in rows)

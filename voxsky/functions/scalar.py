@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,3 +66,18 @@ def ravel(coords: list[Column], shape: tuple[Column | int, ...]) -> Column:
     for c, d in zip(coords[1:], dims[1:]):
         idx = idx * d + c
     return idx
+
+
+def c_format(values: Column, form: str) -> Column:
+    """Numbers of an array of doubles in a C format such as ``%1.4e``, joined by commas.
+
+    C rounds the exact binary value, where Spark's ``format_string`` rounds its
+    shortest decimal form, so the last digit can differ.  NaN reads ``nan``; a
+    null number is empty and a null array null.
+    """
+
+    @F.pandas_udf("string")
+    def lines(rows: pd.Series) -> pd.Series:
+        return rows.map(lambda row: None if row is None else ",".join("" if v is None else form % v for v in row))
+
+    return lines(values)

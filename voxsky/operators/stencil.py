@@ -35,12 +35,14 @@ def _images(p: Column, n: Column, r: int, mode: str) -> Column:
     if mode == "zero":
         return F.array(p)
     cands = []
-    for m in (-2, -1, 0, 1, 2):
+    # A grid of one position repeats with every step, so as many periods as the
+    # halo is wide may fall inside it.
+    for m in range(-r - 1, r + 2):
         if mode == "symmetric":
             period = n * 2
             cands += [p + period * m, (-p - 1) + period * m]
         elif mode == "reflect":
-            period = (n - 1) * 2
+            period = F.greatest((n - 1) * 2, F.lit(1))
             cands += [p + period * m, (-p) + period * m]
         else:
             raise ValueError(mode)
@@ -64,14 +66,14 @@ def _axis_pairs_general(p: Column, n: Column, r: int, tile: int, mode: str) -> C
 def _axis_pairs(p: Column, n: Column, r: int, tile: int, mode: str) -> Column:
     """(image position, tile) pairs for one axis.
 
-    When the halo is narrower than the grid (one reflection at most) and the
-    tile than the halo is wide, each position has at most three images and
+    When the halo is narrower than the grid (one reflection at most) and a
+    tile as wide as two halos, each position has at most three images and
     each image at most two tiles: a fixed-size array of candidates with
     nulls for the absent ones, built without lambda functions (which Spark
     evaluates element by element outside generated code).  Otherwise the general form with
     higher-order functions is used.
     """
-    if tile <= r:
+    if tile < 2 * r:
         return _axis_pairs_general(p, n, r, tile, mode)
     if mode == "zero":
         cands = [p]

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voxsky.functions.scalar import c_format
 from voxsky.operators.tiles import tiles_to_cells
 from voxsky.operators.upsert import latest_by, upsert_snapshot
 from voxsky.plans.stages import write_new_partitions
@@ -252,7 +253,7 @@ def dwi_subvolume_extract(spark: SparkSession, root: str, n_vols: int = 36) -> D
     """Central half of each spatial axis and the first volumes, coordinates unshifted."""
     cells = clean_cells(spark, root)
     g = grids(spark, root)
-    j = cells.join(F.broadcast(g.select("subject", "nx", "ny", "nz")), "subject")
+    j = cells.join(g.select("subject", "nx", "ny", "nz"), "subject")
 
     def central(c: str, n: str) -> Column:
         lo = F.floor(F.col(n) / 4)
@@ -340,9 +341,9 @@ def export_series_csv(spark: SparkSession, root: str) -> DataFrame:
     j = vox.join(series, VOXEL, "left")
     fmt = F.transform(
         F.coalesce(F.col("signal"), F.array_repeat(F.lit(float("nan")).cast("float"), F.col("n_vols"))),
-        lambda v: F.when(F.isnan(v), F.lit("nan")).otherwise(F.format_string("%1.4e", v.cast("double"))),
+        lambda v: v.cast("double"),
     )
-    return j.select("subject", "line_no", F.array_join(fmt, ",").alias("line"))
+    return j.select("subject", "line_no", c_format(fmt, "%1.4e").alias("line"))
 
 
 def write_series_csv(spark: SparkSession, root: str, out: str) -> None:

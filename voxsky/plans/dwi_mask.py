@@ -27,7 +27,7 @@ FACE_OFFSETS = [(1, 0, 0), (-1, 0, 0), (0, 1, 0), (0, -1, 0), (0, 0, 1), (0, 0,
 def mean_b0_of(cells: DataFrame, gtab: DataFrame) -> DataFrame:
     """Per voxel: mean of its cells in the subject's b0 volumes (absent cells skipped)."""
     b0 = gtab.where("is_b0").select("subject", "vol")
-    sel = cells.join(F.broadcast(b0), ["subject", "vol"], "left_semi")
+    sel = cells.join(b0, ["subject", "vol"], "left_semi")
     return sel.groupBy(*VOXEL).agg(F.avg(F.col("value").cast("double")).alias("mean_b0"), F.count(F.lit(1)).cast("int").alias("n_b0"))
 
 
@@ -67,7 +67,7 @@ def otsu_of(values: DataFrame, by: str, value: str, bins: int = OTSU_BINS) -> Da
     """
     v = F.col(value)
     rng = values.groupBy(by).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
-    j = values.join(F.broadcast(rng), by)
+    j = values.join(rng, by)
     width = (F.col("_hi") - F.col("_lo")) / bins
     b = F.least(F.floor((v - F.col("_lo")) / width), F.lit(bins - 1)).cast("int")
     counts = j.where(F.col("_hi") > F.col("_lo")).groupBy(by, b.alias("bin")).agg(F.count(F.lit(1)).alias("c"))
@@ -98,7 +98,7 @@ def dilate_faces(core: DataFrame, grid: DataFrame) -> DataFrame:
     """Core voxels plus their in-grid face neighbours; ``core`` flags the original voxels."""
     offs = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"), F.lit(False).alias("self")) for a, b, c in FACE_OFFSETS],
                    F.struct(F.lit(0).alias("dx"), F.lit(0).alias("dy"), F.lit(0).alias("dz"), F.lit(True).alias("self")))
-    e = core.join(F.broadcast(grid.select("subject", "nx", "ny", "nz")), "subject").select(
+    e = core.join(grid.select("subject", "nx", "ny", "nz"), "subject").select(
         "subject", "x", "y", "z", "nx", "ny", "nz", F.explode(offs).alias("_o")
     )
     nx_, ny_, nz_ = F.col("x") + F.col("_o.dx"), F.col("y") + F.col("_o.dy"), F.col("z") + F.col("_o.dz")
@@ -108,7 +108,7 @@ def dilate_faces(core: DataFrame, grid: DataFrame) -> DataFrame:
 
 
 def brain_mask_of(filtered: DataFrame, threshold: DataFrame, grid: DataFrame) -> DataFrame:
-    core = filtered.join(F.broadcast(threshold), "subject").where(F.col("filtered") > F.col("threshold")).select(*VOXEL)
+    core = filtered.join(threshold, "subject").where(F.col("filtered") > F.col("threshold")).select(*VOXEL)
     return dilate_faces(core, grid)
 
 
@@ -137,13 +137,13 @@ def noise_sigma_of(cells: DataFrame, grid: DataFrame) -> DataFrame:
     offs = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"), F.lit(-1.0 / 6.0).alias("f")) for a, b, c in FACE_OFFSETS],
                    F.struct(F.lit(0).alias("dx"), F.lit(0).alias("dy"), F.lit(0).alias("dz"), F.lit(1.0).alias("f")))
     g = grid.select("subject", "nx", "ny", "nz")
-    e = cells.join(F.broadcast(g), "subject").select("subject", "vol", "x", "y", "z", "value", "nx", "ny", "nz", F.explode(offs).alias("_o"))
+    e = cells.join(g, "subject").select("subject", "vol", "x", "y", "z", "value", "nx", "ny", "nz", F.explode(offs).alias("_o"))
     tx, ty, tz = F.col("x") + F.col("_o.dx"), F.col("y") + F.col("_o.dy"), F.col("z") + F.col("_o.dz")
     inside = (tx >= 0) & (tx < F.col("nx")) & (ty >= 0) & (ty < F.col("ny")) & (tz >= 0) & (tz < F.col("nz"))
     contrib = e.where(inside).select("subject", "vol", tx.alias("x"), ty.alias("y"), tz.alias("z"), (F.col("value").cast("double") * F.col("_o.f")).alias("c"))
     resid = contrib.groupBy("subject", "vol", "x", "y", "z").agg(F.sum("c").alias("r"))
     ss = resid.groupBy("subject", "vol").agg(F.sum(F.col("r") * F.col("r")).alias("_ss"))
-    j = ss.join(F.broadcast(g), "subject")
+    j = ss.join(g, "subject")
     n = F.col("nx").cast("double") * F.col("ny") * F.col("nz")
     return j.select("subject", "vol", F.sqrt(F.lit(6.0 / 7.0) * F.col("_ss") / n).alias("sigma"))
 
@@ -158,7 +158,7 @@ def nlmeans_of(cells: DataFrame, sigma: DataFrame, mask: DataFrame, grid: DataFr
     r = NLM_PATCH + NLM_SEARCH
     g = grid.select("subject", "nx", "ny", "nz")
     masked = mask.select("subject").distinct()
-    inp = cells.join(F.broadcast(masked), "subject", "left_semi").join(F.broadcast(g), "subject").join(F.broadcast(sigma), ["subject", "vol"])
+    inp = cells.join(masked, "subject", "left_semi").join(g, "subject").join(sigma, ["subject", "vol"])
     inp = inp.select("subject", "vol", "x", "y", "z", F.col("value").cast("double").alias("v"), "nx", "ny", "nz", "sigma")
     kern = partial(nlmeans_kernel, patch=NLM_PATCH, search=NLM_SEARCH, bias=bias)
     den = map_overlap(inp, ["subject", "vol"], "v", r, tile, "reflect", kern, params=["sigma"], out_name="value")
@@ -194,7 +194,7 @@ def dwi_voxel_world_coords(spark: SparkSession, root: str) -> DataFrame:
 
     a = current_headers(spark, root).select("subject", F.split(F.trim("affine"), r"\s+").alias("_a"))
     a = a.select("subject", *[F.col("_a")[i].cast("double").alias(f"a{i}") for i in range(12)])
-    m = brain_mask(spark, root).join(F.broadcast(a), "subject")
+    m = brain_mask(spark, root).join(a, "subject")
     x, y, z = (F.col(c).cast("double") for c in ("x", "y", "z"))
 
     def row(i: int):
@@ -218,7 +218,7 @@ def dwi_block_partition(spark: SparkSession, root: str, parts: int = 4) -> DataF
     (x0, sx), (y0, sy), (z0, sz) = extent("bx", "nx"), extent("by", "ny"), extent("bz", "nz")
     blocks = b.select("subject", ((F.col("bx") * parts + F.col("by")) * parts + F.col("bz")).cast("int").alias("block_id"),
                       x0.alias("x0"), y0.alias("y0"), z0.alias("z0"), sx.alias("sx"), sy.alias("sy"), sz.alias("sz"))
-    m = brain_mask(spark, root).join(F.broadcast(g.select("subject", "nx", "ny", "nz")), "subject")
+    m = brain_mask(spark, root).join(g.select("subject", "nx", "ny", "nz"), "subject")
 
     def bidx(c: str, n: str):
         size = F.floor(F.col(n) / parts)

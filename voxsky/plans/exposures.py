@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voxsky.functions.masks import BAD_BITS, PLANES, has_any_bits, has_no_bits
-from voxsky.functions.scalar import is_finite
+from voxsky.functions.scalar import c_format, is_finite
 from voxsky.functions.wcs import WCS_COLS
 from voxsky.operators.tiles import tiles_to_cells
 from voxsky.operators.upsert import latest_by, upsert_snapshot
@@ -307,7 +307,7 @@ def export_flux_csv(spark: SparkSession, root: str) -> DataFrame:
     numbered = visits.withColumn("visit_no", F.row_number().over(Window.orderBy("visit")).cast("int"))
     j = cells.join(numbered, "visit")
     img = F.col("image").cast("double")
-    flux = F.when(F.isnan(img), F.lit("nan")).otherwise(F.format_string("%.3f", img))
+    flux = c_format(F.array(img), "%.3f")
     line = F.concat_ws(",", F.col("visit_no").cast("string"), F.col("ccd").cast("string"), F.col("y").cast("string"), F.col("x").cast("string"), flux)
     return j.select("visit_no", "ccd", F.col("y").alias("row"), F.col("x").alias("col"), line.alias("line"))
 

@@ -9,6 +9,7 @@ loading their bytes, then each task opens its file and streams it.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -114,7 +115,11 @@ def _exposure_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_fits_tiles(spark: SparkSession, path: str, tile: tuple[int, int] = (32, 32)) -> DataFrame:
-    """Exposure tiles (little-endian planes, x fastest) from ``instcal<visit>.<ccd>.fits`` files."""
+    """Exposure tiles (little-endian planes, x fastest) from ``instcal<visit>.<ccd>.fits`` files.
+
+    A file that can't be read to its end gives no tiles; :func:`read_fits_meta`
+    names it with the error.
+    """
     th, tw = tile
 
     def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +159,9 @@ def read_fits_meta(spark: SparkSession, path: str) -> DataFrame:
                 try:
                     with fits.open_input(_local(p)) as f:
                         h = fits.read_header(f) or {}
-                except (OSError, ValueError) as e:
+                    for _ in fits.read_exposure_bands(_local(p), 32):
+                        pass
+                except (OSError, ValueError, KeyError) as e:
                     err = type(e).__name__
                 vals = [h.get(k) for k in META_KEYS]
                 rows["visit"].append(visit)
@@ -215,11 +222,22 @@ VOLUME_TILE_SCHEMA = T.StructType([
 SUBJECT_NAME = r"([^/]+)/[^/]*\.nii(\.gz)?$"
 
 
+def _volume_error(path: str) -> str | None:
+    """Why a NIfTI file can't be read to its end, or None."""
+    try:
+        for _ in nifti.iter_volumes(path):
+            pass
+    except (OSError, ValueError, EOFError, zlib.error) as e:
+        return type(e).__name__
+    return None
+
+
 def read_nifti_tiles(spark: SparkSession, path: str, tile: tuple[int, int, int] = (10, 12, 10), glob: str = "*.nii*") -> DataFrame:
     """Volume tiles (little-endian float32, C order, z fastest) from 3-D / 4-D NIfTI files.
 
     The subject is the folder holding the file.  Each task streams its file
-    one volume at a time and cuts it into tiles.
+    one volume at a time and cuts it into tiles.  A file that can't be read to its
+    end gives no tiles; :func:`read_nifti_affines` names it with the error.
     """
     files = list_files(spark, path, glob).select("path", F.regexp_extract("path", SUBJECT_NAME, 1).alias("subject"))
     tx, ty, tz = tile
@@ -227,42 +245,47 @@ def read_nifti_tiles(spark: SparkSession, path: str, tile: tuple[int, int, int]
     def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for p, subj in zip(b.column("path").to_pylist(), b.column("subject").to_pylist()):
-                try:
-                    for _, t, vol in nifti.iter_volumes(_local(p)):
-                        rows = {k: [] for k in VOLUME_TILE_SCHEMA.names}
-                        nx, ny, nz = vol.shape
-                        for x0 in range(0, nx, tx):
-                            for y0 in range(0, ny, ty):
-                                for z0 in range(0, nz, tz):
-                                    blk = np.ascontiguousarray(vol[x0:x0 + tx, y0:y0 + ty, z0:z0 + tz], dtype="<f4")
-                                    for k, v in zip(VOLUME_TILE_SCHEMA.names, (subj, t, x0, y0, z0, *blk.shape, blk.tobytes())):
-                                        rows[k].append(int(v) if isinstance(v, (np.integer,)) else v)
-                        yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([(f.name, _arrow(f.dataType)) for f in VOLUME_TILE_SCHEMA.fields]))
-                except (OSError, ValueError, EOFError):
+                if _volume_error(_local(p)):
                     continue
+                for _, t, vol in nifti.iter_volumes(_local(p)):
+                    rows = {k: [] for k in VOLUME_TILE_SCHEMA.names}
+                    nx, ny, nz = vol.shape
+                    for x0 in range(0, nx, tx):
+                        for y0 in range(0, ny, ty):
+                            for z0 in range(0, nz, tz):
+                                blk = np.ascontiguousarray(vol[x0:x0 + tx, y0:y0 + ty, z0:z0 + tz], dtype="<f4")
+                                for k, v in zip(VOLUME_TILE_SCHEMA.names, (subj, t, x0, y0, z0, *blk.shape, blk.tobytes())):
+                                    rows[k].append(int(v) if isinstance(v, (np.integer,)) else v)
+                    yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([(f.name, _arrow(f.dataType)) for f in VOLUME_TILE_SCHEMA.fields]))
 
     return files.mapInArrow(fn, VOLUME_TILE_SCHEMA)
 
 
 def read_nifti_affines(spark: SparkSession, path: str, glob: str = "*.nii*") -> DataFrame:
-    """Per file: subject, grid shape, volume count and the sform affine (16 numbers, row-major)."""
+    """Per file: subject, grid shape, volume count and the sform affine (16 numbers, row-major).
+
+    A file that can't be read to its end has an ``error`` and nulls in place of these.
+    """
     files = list_files(spark, path, glob).select("path", F.regexp_extract("path", SUBJECT_NAME, 1).alias("subject"))
     schema = T.StructType([
         T.StructField("subject", T.StringType()), T.StructField("path", T.StringType()),
         T.StructField("nx", T.IntegerType()), T.StructField("ny", T.IntegerType()), T.StructField("nz", T.IntegerType()),
         T.StructField("n_vols", T.IntegerType()), T.StructField("affine", T.ArrayType(T.DoubleType())),
+        T.StructField("error", T.StringType()),
     ])
 
     def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             out = {k: [] for k in schema.names}
             for p, subj in zip(b.column("path").to_pylist(), b.column("subject").to_pylist()):
-                try:
+                if error := _volume_error(_local(p)):
+                    values = (subj, p, None, None, None, None, None, error)
+                else:
                     h = nifti.read_header(_local(p))
-                except (OSError, ValueError, EOFError):
-                    continue
-                shape = list(h["shape"]) + [1, 1, 1, 1]
-                for k, v in zip(schema.names, (subj, p, shape[0], shape[1], shape[2], shape[3] if len(h["shape"]) > 3 else 1, h["affine"].ravel().tolist())):
+                    shape = list(h["shape"]) + [1, 1, 1, 1]
+                    n_vols = shape[3] if len(h["shape"]) > 3 else 1
+                    values = (subj, p, *shape[:3], n_vols, h["affine"].ravel().tolist(), None)
+                for k, v in zip(schema.names, values):
                     out[k].append(v)
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema([(f.name, _arrow(f.dataType)) for f in schema.fields]))
 
@@ -283,7 +306,7 @@ def write_subject_maps(maps: DataFrame, headers: DataFrame, out_dir: str) -> Dat
     grid -- because a NIfTI file is written sequentially by one task.
     """
     h = headers.select("subject", "nx", "ny", "nz", "affine")
-    j = maps.join(F.broadcast(h), "subject")
+    j = maps.join(h, "subject")
 
     def fn(table: pa.Table) -> pa.Table:
         d = {c: table.column(c).to_numpy(zero_copy_only=False) for c in ("x", "y", "z", "fa", "md", "in_mask")}
@@ -322,7 +345,7 @@ def write_volume_nifti(cells: DataFrame, headers: DataFrame, out_dir: str) -> Da
     moderate grids; readers stream the files back one volume at a time.
     """
     h = headers.select("subject", "nx", "ny", "nz", "n_vols", "affine")
-    j = cells.join(F.broadcast(h), "subject")
+    j = cells.join(h, "subject")
     schema = T.StructType([T.StructField("subject", T.StringType()), T.StructField("path", T.StringType())])
 
     def fn(table: pa.Table) -> pa.Table:

@@ -323,7 +323,9 @@ def footprints_of(coadd: DataFrame, nsigma: float = 5.0) -> DataFrame:
     label propagation in Arrow batches; the footprint measurements are plain
     Spark aggregates over the labelled pixels.
     """
-    det = coadd.where(~F.col("no_data") & (F.col("v") / F.sqrt("variance") >= nsigma)).select(*PIXEL, "v")
+    # Without a positive variance nothing can be significant.
+    significant = F.when((F.col("variance") > 0) & ~F.isnan("variance"), F.col("v") / F.sqrt("variance") >= nsigma)
+    det = coadd.where(~F.col("no_data") & significant).select(*PIXEL, "v")
     labelled = label_components(det, ["patch_id"], "x", "y")
     peak = F.max_by(F.struct("x", "y"), F.struct(F.col("v"), -F.col("y"), -F.col("x")))
     fp = labelled.groupBy("patch_id", "label").agg(

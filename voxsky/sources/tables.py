@@ -62,6 +62,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("patch_id", _L), ("t", _L), ("x", _L), ("y", _L),
         ("v", _F), ("variance", _F), ("mask", _I),
     ),
+    # Observing log of the visits in the pixel stack.
+    "stack_visits": _schema(
+        ("t", _L), ("visit", _S), ("obs_start", _TS), ("psf_sigma", _D), ("received_at", _TS),
+    ),
     # Sky-map configuration.
     "tracts": _schema(
         ("tract_id", _I), ("ra", _D), ("dec", _D), ("radius_deg", _D),

@@ -330,7 +330,7 @@ def completeness_batch(spark: SparkSession, folder: str, headers: DataFrame):
     g = headers.select("subject", "nx", "ny", "nz", "n_vols")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        t = batch.join(F.broadcast(g), "subject")
+        t = batch.join(g, "subject")
         size = F.col("sx") * F.col("sy") * F.col("sz")
         valid = (
             F.col("values").isNotNull() & (size > 0) & (F.length("values") == size * 4)
