@@ -358,3 +358,43 @@ def write_series(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write accepted series partitioned by subject; returns the quarantined lines."""
     series_csv_ingest(spark, root).write.mode("overwrite").partitionBy("subject").parquet(out)
     return series_csv_quarantine(spark, root)
+
+
+# --------------------------------------------------------------------------
+# Text of an external denoising step
+# --------------------------------------------------------------------------
+
+
+def parse_denoised(chunks: DataFrame, vols: int = 9) -> DataFrame:
+    """Cells of text chunks that hold ``vols`` volumes each, one value a line, z fastest.
+
+    A line's number alone places its value, so blank and unreadable lines keep
+    their cell, with a null value.  Lines beyond the last volume are left out,
+    and a chunk cut short gives the cells it has.
+    """
+    n = F.col("nx").cast("bigint") * F.col("ny") * F.col("nz")
+    sized = chunks.where((F.col("nx") > 0) & (F.col("ny") > 0) & (F.col("nz") > 0)).dropDuplicates(["subject", "instance_id"])
+    # A final line feed ends the last line and starts no further one.
+    lines = F.split(F.regexp_replace("body", r"\n\z", ""), "\n", -1)
+    rows = sized.where(F.length("body") > 0).select(
+        "subject", "instance_id", "ny", "nz", n.alias("_n"), F.posexplode(lines).alias("_k", "_line")
+    ).where(F.col("_k") < vols * F.col("_n"))
+    token = F.regexp_replace("_line", r"^\s+|\s+$", "")
+    value = F.when(F.lower(token) == "nan", F.lit(float("nan"))).when(token.rlike(NUMBER_RE), token.try_cast("float"))
+    return rows.select(
+        "subject",
+        (F.expr("_k div _n") + vols * F.col("instance_id")).alias("t"),
+        F.expr("(_k % _n) div (ny * nz)").alias("x"),
+        F.expr("(_k div nz) % ny").alias("y"),
+        (F.col("_k") % F.col("nz")).cast("bigint").alias("z"),
+        value.cast("float").alias("value"),
+    )
+
+
+def denoised_text_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Volume cells from the text that an external denoising step returned."""
+    return parse_denoised(read_table(spark, root, "denoised_text"))
+
+
+def write_denoised_text(spark: SparkSession, root: str, out: str) -> None:
+    denoised_text_parse(spark, root).write.mode("overwrite").partitionBy("subject").parquet(out)

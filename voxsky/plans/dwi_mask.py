@@ -175,6 +175,15 @@ def dwi_nlmeans_denoise(spark: SparkSession, root: str) -> DataFrame:
     return denoised(spark, root)
 
 
+def dwi_denoised_checksums(spark: SparkSession, root: str) -> DataFrame:
+    """Voxel count and signal sum of every denoised volume, with the subject's total, to compare runs."""
+    volumes = denoised(spark, root).groupBy("subject", "vol").agg(
+        F.count(F.lit(1)).alias("n_voxels"), F.sum(F.col("value").cast("double")).alias("sum_value")
+    )
+    # One row per volume is left, so the window holds a subject's few volumes.
+    return volumes.withColumn("subject_sum", F.sum("sum_value").over(Window.partitionBy("subject")))
+
+
 def write_denoised(spark: SparkSession, root: str, out: str) -> None:
     denoised(spark, root).write.mode("overwrite").partitionBy("subject").parquet(out)
 

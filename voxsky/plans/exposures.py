@@ -217,10 +217,15 @@ def ccd_flux_scale(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def zero_point_scale_of(meta: DataFrame, zp: float = 27.0) -> DataFrame:
+    """Factor 10^(0.4 zp) / flux_mag0 per CCD of the current metadata; null where flux_mag0 is 0."""
+    cur = current_meta_of(meta).where(F.col("flux_mag0").isNotNull())
+    return cur.select(*EXPOSURE, F.try_divide(F.pow(F.lit(10.0), F.lit(0.4 * zp)), F.col("flux_mag0")).alias("scale"))
+
+
 def visit_zero_point_scale(spark: SparkSession, root: str, zp: float = 27.0) -> DataFrame:
-    """Factor 10^(0.4 zp) / flux_mag0 that brings each CCD to a common zero point."""
-    cur = current_meta_of(read_table(spark, root, "exposure_meta")).where(F.col("flux_mag0").isNotNull())
-    return cur.select(*EXPOSURE, (F.pow(F.lit(10.0), F.lit(0.4 * zp)) / F.col("flux_mag0")).alias("scale"))
+    """Factor that brings each CCD to a common zero point."""
+    return zero_point_scale_of(read_table(spark, root, "exposure_meta"), zp)
 
 
 # --------------------------------------------------------------------------

@@ -40,6 +40,10 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     # Whole sidecar text files (bval / bvec / notes).
     "gradient_files": _schema(("path", _S), ("modified_at", _TS), ("body", _S)),
+    # Text printed by an external denoising step, one value a line.
+    "denoised_text": _schema(
+        ("subject", _S), ("instance_id", _L), ("nx", _I), ("ny", _I), ("nz", _I), ("body", _S),
+    ),
     # Wide CSV exports, one line per row.
     "series_csv": _schema(("path", _S), ("line_no", _L), ("line", _S)),
     # CCD exposure tiles with image, mask and variance planes.
