@@ -69,8 +69,37 @@ def test_scan_completeness_and_events(spark, odd):
     r = {x.subject: (x.n_complete, x.complete) for x in readiness.collect()}
     cells = dwi.clean_cells(spark, odd)
     full = cells.groupBy("subject", "vol").count().join(dwi.grids(spark, odd), "subject")
-    assert set(r) == {x.subject for x in cells.select("subject").distinct().collect()} | set(r)
+    assert set(r) >= {x.subject for x in cells.select("subject").distinct().collect()}
     for s, (n, complete) in r.items():
         assert n <= full.where(F.col("subject") == s).count() or n == 0
         if complete:
             assert events.where(F.col("subject") == s).count() == 1
+
+
+def test_replayed_batches_and_late_headers(spark, odd):
+    tiles = spark.read.schema(jobs.SCHEMAS["dwi_tiles"]).parquet(os.path.join(odd, "dwi_tiles.parquet"))
+    headers = dwi.current_headers(spark, odd)
+    work = tempfile.mkdtemp(prefix="stream-r-")
+    early = jobs.completeness_batch(spark, work, headers.limit(0))
+    early(tiles.where("vol % 2 = 0"), 0)
+    assert jobs.read_facts(spark, f"{work}/events", jobs.EVENTS).count() == 0
+    late = jobs.completeness_batch(spark, work, headers)
+    for _ in range(2):
+        late(tiles.where("vol % 2 = 1"), 1)
+    seen = jobs.read_facts(spark, f"{work}/boxes", jobs.DWI_BOXES)
+    got = jobs.completeness_of(jobs.judged_boxes(seen, headers), headers)
+    once = tiles.where("vol is not null").withColumn("n_bytes", F.length("values"))
+    assert _rows(got) == _rows(jobs.completeness_of(jobs.judged_boxes(once, headers), headers))
+    complete = {r.subject for r in got.where("complete").collect()}
+    events = [r.subject for r in jobs.read_facts(spark, f"{work}/events", jobs.EVENTS).collect()]
+    assert sorted(events) == sorted(complete)
+
+
+def test_replayed_cells_count_once(spark, odd):
+    cells = spark.read.schema(jobs.CELLS_SCHEMA).parquet(os.path.join(odd, "stack_cells.parquet"))
+    work = tempfile.mkdtemp(prefix="stream-p-")
+    for part in (0, 0, 1):
+        jobs.coadd_batch(work)(cells.where(F.pmod("t", F.lit(2)) == part), part)
+    got = stack.plain_coadd_of(jobs._clean_cells_rule(jobs.read_facts(spark, f"{work}/cells", jobs.CELLS_SCHEMA)))
+    expected = stack.plain_coadd_of(stack.clean_stack_of(cells))
+    assert _rows(got.select("patch_id", "x", "y", "n")) == _rows(expected.select("patch_id", "x", "y", "n"))

@@ -1,13 +1,13 @@
 """Incremental jobs on Structured Streaming: per-pixel co-add sums, exposure
 quarantine, tiles joined with late metadata, and scan completeness.
 
-Each job reads its table(s) as a file stream and processes micro-batches in
-``foreachBatch``, keeping partitioned state tables under its working folder
-(:mod:`voxsky.streaming.state`).  The stream checkpoint records which files
-were processed; state merges are idempotent, so a restart after a stop or a
-lost executor neither loses nor double-counts rows.  ``run_*`` functions run
-until the available input is consumed (``availableNow``) and return the
-result table; the same jobs run continuously with a processing-time trigger.
+Each job reads its table(s) as a file stream and appends what a micro-batch
+brings to fact tables under its working folder (:mod:`voxsky.streaming.state`).
+Results are derived from the facts when they are read, by rules that ignore
+repeats, so a restart after a stop or a lost executor neither loses nor
+double-counts rows.  ``run_*`` functions run until the available input is
+consumed (``availableNow``) and return the result table; the same jobs run
+continuously with a processing-time trigger.
 """
 
 from __future__ import annotations
@@ -26,9 +26,11 @@ from voxsky.functions.wcs import WCS_COLS
 from voxsky.operators.cells import in_box, keep_first_by_order
 from voxsky.operators.upsert import latest_by
 from voxsky.plans.exposures import EXPOSURE, tile_coverage
+from voxsky.plans.stack import plain_coadd_of
+from voxsky.plans.stages import materialize
 from voxsky.session import output_root
 from voxsky.sources.tables import SCHEMAS, stream_table, table_path
-from voxsky.streaming.state import read_state, refresh
+from voxsky.streaming.state import append_facts, read_facts
 
 # --------------------------------------------------------------------------
 # Plumbing
@@ -37,6 +39,8 @@ from voxsky.streaming.state import read_state, refresh
 # Rows of different streams travel as JSON text in one union; timestamps keep microseconds.
 JSON_OPTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+PACKED = T.StructType([T.StructField(c, T.StringType()) for c in ("row", "visit", "kind")])
+
 
 def _pack(df: DataFrame, kind: str, names: list[str]) -> DataFrame:
     return df.select(F.lit(kind).alias("kind"), F.to_json(F.struct(*names), JSON_OPTS).alias("row"), "visit")
@@ -75,10 +79,6 @@ def work_dir(spark: SparkSession, name: str, folder: str | None) -> str:
 # --------------------------------------------------------------------------
 
 CELLS_SCHEMA = SCHEMAS["stack_cells"]
-PIXEL_SUMS = T.StructType([
-    T.StructField("patch_id", T.LongType()), T.StructField("x", T.LongType()), T.StructField("y", T.LongType()),
-    T.StructField("n", T.LongType()), T.StructField("total", T.DoubleType()),
-])
 
 
 def _clean_cells_rule(df: DataFrame) -> DataFrame:
@@ -88,29 +88,20 @@ def _clean_cells_rule(df: DataFrame) -> DataFrame:
     return keep_first_by_order(kept, ["patch_id", "t", "x", "y"], order, ["v", "variance", "mask"])
 
 
-def coadd_batch(spark: SparkSession, folder: str):
-    cells_path, sums_path = f"{folder}/cells", f"{folder}/pixel_sums"
-
+def coadd_batch(folder: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merged, _ = refresh(spark, cells_path, CELLS_SCHEMA, "patch_id", batch, _clean_cells_rule)
-        sums = merged.groupBy("patch_id", "x", "y").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("v").cast("double")).alias("total"))
-        refresh(spark, sums_path, PIXEL_SUMS, "patch_id", sums, lambda d: latest_from_batch(d, sums))
+        append_facts(_clean_cells_rule(batch), f"{folder}/cells")
 
     return handle
 
 
-def latest_from_batch(current_and_batch: DataFrame, batch: DataFrame) -> DataFrame:
-    """Replace touched partitions by the batch's rows (the batch holds their full recomputed state)."""
-    return batch
-
-
 def run_streaming_coadd(spark: SparkSession, source: str, folder: str | None = None, max_files_per_trigger: int = 1,
                         max_batches: int | None = None) -> DataFrame:
-    """Maintain per-pixel (n, total) of the clean stack as files of cells arrive."""
+    """Per-pixel (n, total) of the clean stack as files of cells arrive."""
     folder = work_dir(spark, "stream-coadd", folder)
     stream = stream_table(spark, source, "stack_cells", max_files_per_trigger)
-    _run(stream, coadd_batch(spark, folder), f"{folder}/_checkpoint", max_batches=max_batches)
-    return read_state(spark, f"{folder}/pixel_sums", PIXEL_SUMS).select("patch_id", "x", "y", "n", "total")
+    _run(stream, coadd_batch(folder), f"{folder}/_checkpoint", max_batches=max_batches)
+    return plain_coadd_of(_clean_cells_rule(read_facts(spark, f"{folder}/cells", CELLS_SCHEMA)))
 
 
 def streaming_plain_coadd(spark: SparkSession, root: str) -> DataFrame:
@@ -128,10 +119,6 @@ TILE_FACTS = T.StructType([
     T.StructField("readable", T.BooleanType()), T.StructField("n_good", T.LongType()),
 ])
 META_SCHEMA = SCHEMAS["exposure_meta"]
-STATUS_SCHEMA = T.StructType([
-    T.StructField("visit", T.StringType()), T.StructField("ccd", T.IntegerType()),
-    T.StructField("status", T.StringType()), T.StructField("n_good", T.LongType()),
-])
 
 
 def tile_facts(tiles: DataFrame) -> DataFrame:
@@ -189,47 +176,29 @@ def _union_kinds(tiles: DataFrame, meta: DataFrame) -> DataFrame:
     return _pack(tile_facts(tiles), "tile", TILE_FACTS.names).unionByName(_pack(meta, "meta", META_SCHEMA.names))
 
 
-def quarantine_batch(spark: SparkSession, folder: str):
-    facts_path, meta_path = f"{folder}/tile_facts", f"{folder}/meta"
-    good_path, bad_path = f"{folder}/good", f"{folder}/quarantine"
+def deliveries_batch(folder: str):
+    """Keep the tiles and metadata of a micro-batch, each kind in its own folder."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        f = _unpack(batch, "tile", TILE_FACTS)
-        m = _unpack(batch, "meta", META_SCHEMA)
-        _, fk = refresh(spark, facts_path, TILE_FACTS, "visit", f, _distinct_facts)
-        _, mk = refresh(spark, meta_path, META_SCHEMA, "visit", m, lambda d: latest_by(d, EXPOSURE, ["received_at"]))
-        visits = sorted(set(fk) | set(mk))
-        if not visits:
-            return
-        from voxsky.streaming.state import overwrite_partitions, read_partitions
-
-        facts = read_partitions(spark, facts_path, TILE_FACTS, "visit", visits)
-        meta = read_partitions(spark, meta_path, META_SCHEMA, "visit", visits)
-        from voxsky.plans.stages import materialize
-
-        st = materialize(status_from_state(facts, meta))
-        ok = st.where(F.col("status") == "ok")
-        bad = st.where(F.col("status") != "ok")
-        # Both tables are rewritten for the touched visits, so a CCD that moves
-        # from quarantine to good leaves the quarantine table.
-        placeholder = st.select("visit").distinct().select("visit", F.lit(None).cast("int").alias("ccd"), F.lit(None).cast("string").alias("status"),
-                                                            F.lit(None).cast("bigint").alias("n_good"))
-        overwrite_partitions(ok.unionByName(placeholder), good_path, "visit")
-        overwrite_partitions(bad.unionByName(placeholder), bad_path, "visit")
+        append_facts(batch, f"{folder}/deliveries", "kind")
 
     return handle
 
 
+def newest_meta(deliveries: DataFrame) -> DataFrame:
+    return latest_by(_unpack(deliveries, "meta", META_SCHEMA), EXPOSURE, ["received_at"])
+
+
 def run_exposure_quarantine(spark: SparkSession, tiles_source: str, meta_source: str, folder: str | None = None,
                             max_files_per_trigger: int = 1, max_batches: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Classify exposures as tiles and metadata stream in; returns (good, quarantined) tables."""
     folder = work_dir(spark, "stream-quarantine", folder)
     s = _union_kinds(stream_table(spark, tiles_source, "exposure_tiles", max_files_per_trigger),
                      stream_table(spark, meta_source, "exposure_meta", max_files_per_trigger))
-    _run(s, quarantine_batch(spark, folder), f"{folder}/_checkpoint", max_batches=max_batches)
-    good = read_state(spark, f"{folder}/good", STATUS_SCHEMA).where(F.col("ccd").isNotNull())
-    bad = read_state(spark, f"{folder}/quarantine", STATUS_SCHEMA).where(F.col("ccd").isNotNull())
-    return good, bad
+    _run(s, deliveries_batch(folder), f"{folder}/_checkpoint", max_batches=max_batches)
+    seen = read_facts(spark, f"{folder}/deliveries", PACKED)
+    status = materialize(status_from_state(_distinct_facts(_unpack(seen, "tile", TILE_FACTS)), newest_meta(seen)))
+    return status.where("status = 'ok'"), status.where("status != 'ok'")
 
 
 def exposure_stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -245,32 +214,6 @@ TILE_KEYS = T.StructType([
     T.StructField("visit", T.StringType()), T.StructField("ccd", T.IntegerType()),
     T.StructField("x0", T.IntegerType()), T.StructField("y0", T.IntegerType()),
 ])
-JOINED = T.StructType(TILE_KEYS.fields + [
-    T.StructField("band", T.StringType()), T.StructField("flux_mag0", T.DoubleType()), T.StructField("meta_received_at", T.TimestampType()),
-])
-
-
-def late_join_batch(spark: SparkSession, folder: str):
-    keys_path, meta_path, out_path = f"{folder}/tiles", f"{folder}/meta", f"{folder}/joined"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        t = _unpack(batch, "tile", TILE_KEYS)
-        m = _unpack(batch, "meta", META_SCHEMA)
-        _, tk = refresh(spark, keys_path, TILE_KEYS, "visit", t, lambda d: d.distinct())
-        _, mk = refresh(spark, meta_path, META_SCHEMA, "visit", m, lambda d: latest_by(d, EXPOSURE, ["received_at"]))
-        visits = sorted(set(tk) | set(mk))
-        if not visits:
-            return
-        from voxsky.streaming.state import overwrite_partitions, read_partitions
-
-        tiles = read_partitions(spark, keys_path, TILE_KEYS, "visit", visits)
-        meta = read_partitions(spark, meta_path, META_SCHEMA, "visit", visits).select(
-            *EXPOSURE, "band", "flux_mag0", F.col("received_at").alias("meta_received_at"))
-        from voxsky.plans.stages import materialize
-
-        overwrite_partitions(materialize(tiles.join(meta, EXPOSURE, "left").select(*JOINED.names)), out_path, "visit")
-
-    return handle
 
 
 def run_late_meta_join(spark: SparkSession, tiles_source: str, meta_source: str, folder: str | None = None,
@@ -279,8 +222,10 @@ def run_late_meta_join(spark: SparkSession, tiles_source: str, meta_source: str,
     tiles = stream_table(spark, tiles_source, "exposure_tiles", max_files_per_trigger)
     meta = stream_table(spark, meta_source, "exposure_meta", max_files_per_trigger)
     both = _pack(tiles, "tile", TILE_KEYS.names).unionByName(_pack(meta, "meta", META_SCHEMA.names))
-    _run(both, late_join_batch(spark, folder), f"{folder}/_checkpoint", max_batches=max_batches)
-    return read_state(spark, f"{folder}/joined", JOINED)
+    _run(both, deliveries_batch(folder), f"{folder}/_checkpoint", max_batches=max_batches)
+    seen = read_facts(spark, f"{folder}/deliveries", PACKED)
+    newest = newest_meta(seen).select(*EXPOSURE, "band", "flux_mag0", F.col("received_at").alias("meta_received_at"))
+    return _unpack(seen, "tile", TILE_KEYS).distinct().join(newest, EXPOSURE, "left")
 
 
 def late_meta_tile_join_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -297,10 +242,7 @@ DWI_BOXES = T.StructType([
     T.StructField("subject", T.StringType()), T.StructField("vol", T.IntegerType()),
     T.StructField("x0", T.IntegerType()), T.StructField("y0", T.IntegerType()), T.StructField("z0", T.IntegerType()),
     T.StructField("sx", T.IntegerType()), T.StructField("sy", T.IntegerType()), T.StructField("sz", T.IntegerType()),
-    T.StructField("valid", T.BooleanType()),
-])
-READINESS = T.StructType([
-    T.StructField("subject", T.StringType()), T.StructField("n_complete", T.IntegerType()), T.StructField("complete", T.BooleanType()),
+    T.StructField("n_bytes", T.IntegerType()),
 ])
 EVENTS = T.StructType([
     T.StructField("subject", T.StringType()), T.StructField("batch_id", T.LongType()), T.StructField("n_complete", T.IntegerType()),
@@ -325,32 +267,30 @@ def completeness_of(boxes: DataFrame, headers: DataFrame) -> DataFrame:
     return j.select("subject", nc.alias("n_complete"), (nc == F.col("n_vols")).alias("complete"))
 
 
+def judged_boxes(facts: DataFrame, headers: DataFrame) -> DataFrame:
+    """Distinct tile boxes of subjects with a header, and whether one of their deliveries is valid."""
+    t = facts.join(headers.select("subject", "nx", "ny", "nz", "n_vols"), "subject")
+    valid = (F.col("sx") > 0) & (F.col("sy") > 0) & (F.col("sz") > 0) & (F.col("n_bytes") == 4 * F.col("sx") * F.col("sy") * F.col("sz"))
+    valid = valid & (F.col("vol") >= 0) & (F.col("vol") < F.col("n_vols"))
+    for start, size, end in (("x0", "sx", "nx"), ("y0", "sy", "ny"), ("z0", "sz", "nz")):
+        valid = valid & (F.col(start) >= 0) & (F.col(start) + F.col(size) <= F.col(end))
+    return t.groupBy(*DWI_BOXES.names[:-1]).agg(F.max(F.coalesce(valid, F.lit(False))).alias("valid"))
+
+
 def completeness_batch(spark: SparkSession, folder: str, headers: DataFrame):
-    boxes_path, out_path, events_path = f"{folder}/boxes", f"{folder}/readiness", f"{folder}/events"
-    g = headers.select("subject", "nx", "ny", "nz", "n_vols")
+    """Keep the tile boxes of a micro-batch, and log each of its subjects that is now complete for the first time.
+
+    Tiles may arrive before their header: they count once it is there, and the
+    event follows with the subject's next tile.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        t = batch.join(g, "subject")
-        size = F.col("sx") * F.col("sy") * F.col("sz")
-        valid = (
-            F.col("values").isNotNull() & (size > 0) & (F.length("values") == size * 4)
-            & (F.col("vol") >= 0) & (F.col("vol") < F.col("n_vols"))
-            & (F.col("x0") >= 0) & (F.col("y0") >= 0) & (F.col("z0") >= 0)
-            & (F.col("x0") + F.col("sx") <= F.col("nx")) & (F.col("y0") + F.col("sy") <= F.col("ny")) & (F.col("z0") + F.col("sz") <= F.col("nz"))
-        )
-        boxes = t.select(*DWI_BOXES.names[:-1], F.coalesce(valid, F.lit(False)).alias("valid"))
-        _, subjects = refresh(spark, boxes_path, DWI_BOXES, "subject", boxes,
-                              lambda d: d.groupBy(*DWI_BOXES.names[:-1]).agg(F.max("valid").alias("valid")))
-        if not subjects:
-            return
-        from voxsky.plans.stages import materialize
-        from voxsky.streaming.state import overwrite_partitions, read_partitions
-
-        before = read_partitions(spark, out_path, READINESS, "subject", subjects).select("subject", F.col("complete").alias("_was"))
-        now = materialize(completeness_of(read_partitions(spark, boxes_path, DWI_BOXES, "subject", subjects), headers))
-        newly = now.join(before, "subject", "left").where(F.col("complete") & ~F.coalesce("_was", F.lit(False)))
-        newly.select("subject", F.lit(batch_id).cast("bigint").alias("batch_id"), "n_complete").write.mode("append").parquet(events_path)
-        overwrite_partitions(now, out_path, "subject")
+        boxes = batch.select(*DWI_BOXES.names[:-1], F.length("values").alias("n_bytes"))
+        append_facts(boxes, f"{folder}/boxes", "subject")
+        seen = read_facts(spark, f"{folder}/boxes", DWI_BOXES).join(batch.select("subject").distinct(), "subject", "left_semi")
+        known = read_facts(spark, f"{folder}/events", EVENTS)
+        newly = completeness_of(judged_boxes(seen, headers), headers).where("complete").join(known, "subject", "left_anti")
+        append_facts(newly.select("subject", F.lit(batch_id).cast("bigint").alias("batch_id"), "n_complete"), f"{folder}/events")
 
     return handle
 
@@ -361,7 +301,8 @@ def run_scan_completeness(spark: SparkSession, tiles_source: str, headers: DataF
     folder = work_dir(spark, "stream-completeness", folder)
     s = stream_table(spark, tiles_source, "dwi_tiles", max_files_per_trigger)
     _run(s, completeness_batch(spark, folder, headers), f"{folder}/_checkpoint", max_batches=max_batches)
-    return read_state(spark, f"{folder}/readiness", READINESS), read_state(spark, f"{folder}/events", EVENTS)
+    readiness = completeness_of(judged_boxes(read_facts(spark, f"{folder}/boxes", DWI_BOXES), headers), headers)
+    return readiness, read_facts(spark, f"{folder}/events", EVENTS)
 
 
 def dwi_scan_completeness_stream(spark: SparkSession, root: str) -> DataFrame:

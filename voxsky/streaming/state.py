@@ -1,23 +1,18 @@
-"""Partitioned state tables for incremental (micro-batch) jobs.
-
-A state table is a Parquet folder partitioned by one key column (patch,
-visit, subject).  Each micro-batch rewrites only the partitions it touches:
-it reads their current rows (partition pruning), merges the batch in with
-an idempotent rule, and overwrites exactly those partitions.  Replaying a
-batch after a failure therefore gives the same state, which together with
-the stream checkpoint makes the sinks exactly-once.
+"""Append-only state of incremental (micro-batch) jobs.
+
+A micro-batch only adds its own facts to a table; nothing written earlier is
+read, changed or removed.  A batch that is cut short and replayed leaves some
+facts twice, so readers merge them with an idempotent rule (distinct rows, the
+newest, the smallest).  Together with the stream's checkpoint, a restart then
+neither loses nor double-counts, and a batch costs the same however long the
+history of its keys is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voxsky.plans.stages import materialize
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -25,48 +20,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_partitions(spark: SparkSession, path: str, schema: T.StructType, key: str, values: list) -> DataFrame:
-    """Rows of the state table in the given partitions (empty when the table is new)."""
-    if not values or not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    return df.where(F.col(key).isin(values)).select(*schema.names)
+def append_facts(df: DataFrame, path: str, *partition_by: str) -> None:
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def read_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_facts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All facts so far, possibly repeated; empty before the first batch."""
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
-
-
-def touched(df: DataFrame, key: str) -> list:
-    """Distinct partition values in a micro-batch (bounded by the batch, not the table)."""
-    return [r[0] for r in df.select(key).distinct().collect()]
-
-
-def overwrite_partitions(df: DataFrame, path: str, key: str) -> None:
-    """Replace the partitions present in ``df`` and leave the others as they are."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
-
-
-def refresh(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    key: str,
-    batch: DataFrame,
-    merge: Callable[[DataFrame], DataFrame],
-) -> tuple[DataFrame, list]:
-    """Merge ``batch`` into the touched partitions of the state at ``path``.
-
-    ``merge`` maps (current rows of the touched partitions + batch rows) to
-    the new rows of those partitions; it must be idempotent.  Returns the
-    new rows of the touched partitions and the touched keys.
-    """
-    keys = touched(batch, key)
-    if not keys:
-        return spark.createDataFrame([], schema), keys
-    cur = read_partitions(spark, path, schema, key, keys)
-    merged = materialize(merge(cur.unionByName(batch.select(*schema.names))).select(*schema.names))
-    overwrite_partitions(merged, path, key)
-    return merged, keys
