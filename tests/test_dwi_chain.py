@@ -98,3 +98,14 @@ def test_voxel_series_and_subvolume(spark, sf01, vols):
         assert g.vol.max() < 36
         for c, n in (("x", hd.nx), ("y", hd.ny), ("z", hd.nz)):
             assert g[c].min() >= n // 4 and g[c].max() < n // 4 + n // 2
+
+
+def test_denoised_checksums_add_up(spark, sf001):
+    den = dwi_mask.dwi_nlmeans_denoise(spark, sf001).toPandas()
+    n_mask = len(den[["subject", "x", "y", "z"]].drop_duplicates())
+    sums = dwi_mask.dwi_denoised_checksums(spark, sf001).toPandas().set_index(["subject", "vol"])
+    expected = den.groupby(["subject", "vol"]).value.sum()
+    assert len(sums) == len(expected) and den.subject.nunique() == 1
+    assert (sums.n_voxels == n_mask).all()
+    assert np.allclose(sums.sum_value.sort_index(), expected.sort_index(), rtol=1e-6)
+    assert np.allclose(sums.subject_sum, expected.sum(), rtol=1e-6)
