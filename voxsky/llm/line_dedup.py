@@ -1,8 +1,9 @@
-"""Removing multi-line chunks that many documents repeat.
+"""Removing runs of lines that many documents repeat.
 
-Documents are cut into chunks of lines where a rolling hash over neighbouring
-line hashes says so.  The cuts follow the content, not the position: a passage
-that moved down a page is cut at the same lines.
+A run of lines is repeated where each line and the one after it stand together
+elsewhere too.  So documents are compared by pairs of neighbouring lines, and the
+pairs found earlier in the corpus add up to whole repeated passages, wherever
+these begin and end.
 """
 
 from __future__ import annotations
@@ -15,73 +16,70 @@ from voxsky.llm.common import saved
 RANGES = "array<struct<first:int,lines:int>>"
 
 
-def _ends(hashes: Column, modulus: int) -> Column:
-    """Numbers of the lines after which a document is cut, its last line's included."""
-    before = F.slice(F.concat(F.array(F.lit(0).cast("bigint")), hashes), 1, F.size(hashes))
-    cut = F.zip_with(hashes, before, lambda here, last: F.pmod(F.xxhash64(last, here), F.lit(modulus)) == 0)
-    ends = F.filter(F.transform(cut, lambda c, i: F.when(c, i + 1)), lambda e: e.isNotNull())
-    return F.array_distinct(F.concat(ends, F.array(F.size(hashes))))
+def _blank(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \n\r\t")) == ""
 
 
-def drop_repeated_chunks(docs: DataFrame, modulus: int = 4) -> DataFrame:
-    """Remove chunks of two or more lines that an earlier document already has.
+def _line_pairs(docs: DataFrame) -> DataFrame:
+    """A row per two neighbouring lines that are not both blank: ``doc_id``, ``first`` and ``pair``, their SHA-256."""
+    lined = docs.select("doc_id", F.split(F.col("text").cast("string"), "\n").alias("lines"))
+    lined = lined.filter("doc_id is not null and size(lines) > 1")
+    both = F.zip_with(F.slice("lines", F.lit(1), F.size("lines") - 1), F.slice("lines", F.lit(2), F.size("lines") - 1), lambda a, b: F.concat(a, F.lit("\n"), b))
+    pairs = lined.select("doc_id", F.posexplode(both).alias("first", "body")).filter(~_blank(F.col("body")))
+    return pairs.select("doc_id", "first", F.unhex(F.sha2("body", 256)).alias("pair"))
+
+
+def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """Remove every run of two or more lines that the corpus has earlier.
 
     Returns the columns of ``docs`` with ``text`` cleaned, and ``removed``: the
     line ranges taken out (``first``, from 0, and ``lines``), replacing any
-    column of that name.  Chunks average about ``modulus`` lines.  Of each
-    repeated chunk the occurrence with the smallest ``doc_id``, then the first in
-    the text, stays.  Chunks count as repeated only if their bytes are equal,
-    not just their hashes.
-
-    A null text stays null.  Blank chunks, single lines, and documents without
-    an id are left alone.  Rows that repeat an id are one document and are
-    cleaned alike.  All work is done by Spark's own functions.
+    column of that name.  Ranges that touch, or have only blank lines between
+    them, are one.  Earlier means a smaller ``doc_id``, or the same one and
+    further up in the text without overlap.  The first occurrence of every line
+    stays.  Lines are equal if their bytes are, which SHA-256 tells.
+
+    A null text stays null.  Blank runs, single lines, and documents without an
+    id are left alone.  Rows that repeat an id are one document and are cleaned
+    alike.  All work is done by Spark's own functions.
     """
-    lined = docs.select("doc_id", F.split(F.col("text").cast("string"), "\n").alias("lines"))
-    lined = lined.filter("doc_id is not null and size(lines) > 1")
-    hashed = lined.select("doc_id", "lines", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"))
-    ended = hashed.select("doc_id", "hashes", _ends(F.col("hashes"), modulus).alias("ends"))
-    starts = F.slice(F.concat(F.array(F.lit(0)), F.col("ends")), 1, F.size("ends"))
-    ranged = ended.select("doc_id", "hashes", F.arrays_zip(starts.alias("first"), F.col("ends").alias("end")).alias("ranges"))
-    keyed = F.transform(
-        "ranges",
-        lambda r: F.struct(
-            r["first"].alias("first"),
-            (r["end"] - r["first"]).alias("lines"),
-            F.xxhash64(F.slice("hashes", r["first"] + 1, r["end"] - r["first"])).alias("hash"),
-        ),
-    )
-    spots = ranged.select("doc_id", F.explode(keyed).alias("c")).select("doc_id", "c.*").filter("lines > 1")
-
-    # Hashes alone find the chunks that may be repeated; only their texts are moved.
-    repeated = spots.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1")
-    marks = spots.join(repeated, "hash")
-    marks = marks.groupBy("doc_id").agg(F.collect_set(F.struct("first", "lines", "hash")).alias("marks"))
-
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).filter("doc_id is not null")
-    cut = texts.join(marks, "doc_id").select("doc_id", F.split("text", "\n").alias("all"), "marks")
-    body = F.transform("marks", lambda m: F.struct(m.alias("m"), F.array_join(F.slice("all", m["first"] + 1, m["lines"]), "\n").alias("body")))
-    bodies = cut.select("doc_id", F.explode(body).alias("c")).select("doc_id", "c.m.*", "c.body")
-    bodies = saved(bodies.filter(F.trim(F.translate("body", "\n\r\t", "   ")) != ""), "chunks")
+    pairs = saved(_line_pairs(docs), "line-pairs")
     place = F.struct("doc_id", "first")
-    kept = bodies.groupBy("hash").agg(F.min(place).alias("kept"), F.min_by("body", place).alias("kept_body"))
-    extra = bodies.join(kept, "hash").filter((F.col("body") == F.col("kept_body")) & (place != F.col("kept")))
-    extra = extra.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("first", "lines"))).alias("removed"))
+    repeated = pairs.groupBy("pair").agg(F.count("*").alias("n"), F.min(place).alias("kept")).filter("n > 1").select("pair", "kept")
+    # In three equal lines the second pair overlaps the first and repeats nothing.
+    later = (F.col("doc_id") != F.col("kept.doc_id")) | (F.col("first") > F.col("kept.first") + 1)
+    extra = pairs.join(repeated, "pair").filter(later)
+    extra = extra.groupBy("doc_id").agg(F.array_sort(F.collect_set("first")).alias("removed"))
 
     out = docs.drop("removed").join(extra, "doc_id", "left")
-    return out.withColumn("text", _without(F.col("text").cast("string"), F.col("removed"))).withColumn(
-        "removed", F.coalesce("removed", F.array().cast(RANGES))
+    cleaned = _without(F.col("text").cast("string"), F.col("removed"))
+    out = out.withColumn("removed", F.when(F.col("removed").isNotNull(), cleaned))
+    return out.withColumn("text", F.coalesce("removed.text", F.col("text").cast("string"))).withColumn(
+        "removed", F.coalesce("removed.ranges", F.array().cast(RANGES))
     )
 
 
-def _without(text: Column, removed: Column) -> Column:
-    """``text`` without the line ranges in ``removed``, which are sorted; null ranges change nothing."""
-    end = F.concat(F.array(F.lit(0)), F.transform(removed, lambda r: r["first"] + r["lines"]))
-    begin = F.concat(F.transform(removed, lambda r: r["first"]), F.array(F.size(F.split(text, "\n"))))
-    gaps = F.zip_with(end, begin, lambda a, b: F.struct(a.alias("a"), (b - a).alias("n")))
-    # Both arrays travel in one struct, so the text is split once a row.
-    parts = F.transform(
-        F.array(F.struct(F.split(text, "\n").alias("lines"), gaps.alias("gaps"))),
-        lambda d: F.array_join(F.flatten(F.transform(d["gaps"], lambda g: F.slice(d["lines"], g["a"] + 1, g["n"]))), "\n"),
-    )
-    return F.when(removed.isNull(), text).otherwise(parts[0])
+def _without(text: Column, firsts: Column) -> Column:
+    """``text`` without the line pairs that begin at ``firsts``, sorted, and the ``ranges`` that these make up."""
+
+    def gaps(d: Column) -> Column:
+        end = F.concat(F.array(F.lit(0)), F.transform(d["firsts"], lambda f: f + 2))
+        begin = F.concat(d["firsts"], F.array(F.size(d["lines"])))
+        between = F.zip_with(end, begin, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+
+        def stays(g: Column) -> Column:
+            outer = (g["a"] == 0) | (g["b"] == F.size(d["lines"]))
+            return (g["b"] > g["a"]) & (outer | ~_blank(F.array_join(F.slice(d["lines"], g["a"] + 1, g["b"] - g["a"]), "")))
+
+        return F.struct(d["lines"].alias("lines"), F.filter(between, stays).alias("gaps"))
+
+    def result(d: Column) -> Column:
+        kept = F.flatten(F.transform(d["gaps"], lambda g: F.slice(d["lines"], g["a"] + 1, g["b"] - g["a"])))
+        first = F.concat(F.array(F.lit(0)), F.transform(d["gaps"], lambda g: g["b"]))
+        end = F.concat(F.transform(d["gaps"], lambda g: g["a"]), F.array(F.size(d["lines"])))
+        ranges = F.zip_with(first, end, lambda a, b: F.struct(a.alias("first"), (b - a).alias("lines")))
+        return F.struct(F.array_join(kept, "\n").alias("text"), F.filter(ranges, lambda r: r["lines"] > 0).alias("ranges"))
+
+    # The arrays travel in one struct, so the text is split once a row.
+    rows = F.array(F.struct(F.split(text, "\n").alias("lines"), firsts.alias("firsts")))
+    return F.transform(F.transform(rows, gaps), result)[0]

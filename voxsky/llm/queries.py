@@ -29,7 +29,7 @@ def ranks_file() -> str:
 
 
 def chunk_deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Documents without multi-line chunks that an earlier one has."""
+    """Documents without runs of lines that the corpus has earlier."""
     docs = drop_repeated_chunks(table(spark, root, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "text", F.size("removed").cast("bigint").alias("n_chunks_removed"), "removed")
 
