@@ -98,6 +98,15 @@ def test_passages_match_brute_force(spark):
             assert {k for s in row.spans for k in range(s["start"], s["end"])} == hit
 
 
+def test_passes_over_a_large_benchmark_change_nothing(spark):
+    items = [(k, " ".join(f"i{k}w{n}" for n in range(10))) for k in range(30)]
+    texts = [(1, " ".join(t for _, t in reversed(items))), (1, items[3][1]), (None, "x " + items[4][1]), (None, "none"), (2, None)]
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in texts], DOCS)
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    one, many = (sorted(map(repr, find_passages(docs, benchmark, block=block).collect())) for block in (100, 7))
+    assert len(one) == len(texts) and one == many
+
+
 def test_personal_data_spans(spark):
     card = "4111111111111111"
     texts = {

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxsky.llm.common import byte_texts, small_batches
+from voxsky.llm.common import byte_texts, saved, small_batches
 
 # A-Z to a-z; ASCII characters that are neither letters nor digits to a space.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or c >= 97 and c <= 122 or c >= 128 else 32 for c in range(256))
@@ -137,15 +137,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, near:
 
     Returns a row per document: ``doc_id``; ``n_words``; ``spans``, the
     stretches of words that such repeats cover (``start`` inclusive, ``end``
-    exclusive, counted in words); ``items``, the ids of the repeated items as
-    strings; and ``near``, whether a window with a rare word in place agrees in
+    exclusive, counted in words); ``items``, the sorted ids of the repeated items
+    as strings; and ``near``, whether a window with a rare word in place agrees in
     ``near`` of its words without agreeing in all.  An item of fewer words is
     one window.
 
     Null or empty texts have no words; items without words or without an id
     are never found.  Items that repeat an id are one item.  Other columns are
-    ignored.  Repeated documents are reported one by one, or as one if the
-    benchmark takes several passes.
+    ignored.  Documents that repeat an id or have none are reported one by one.
 
     The benchmark is the query set: it is sent to the tasks in blocks of at
     most ``block`` items, and a larger benchmark takes a pass for each block.
@@ -153,9 +152,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, near:
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     items = items.filter("item_id is not null and text is not null").distinct()
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    blocks = max(1, -(-items.count() // block))
+    if blocks > 1:
+        # Each row gets a key of its own, saved so that every pass sees the same.
+        docs = saved(docs.select(F.struct(F.monotonically_increasing_id().alias("row"), "doc_id").alias("doc_id"), "text"), "keyed-documents")
     kind = docs.schema["doc_id"].dataType.simpleString()
     shape = f"doc_id {kind}, n_words bigint, spans array<struct<start:int,end:int>>, items array<string>, near boolean"
-    blocks = max(1, -(-items.count() // block))
     whole = None
     for k in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).collect()
@@ -174,7 +176,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, near:
                 ),
             ).otherwise(F.concat(done, F.array(s))),
         )
-        whole = whole.groupBy("doc_id").agg(
-            F.first("n_words").alias("n_words"), merged.alias("spans"), F.flatten(F.collect_list("items")).alias("items"), F.max("near").alias("near")
-        )
+        names = F.array_sort(F.array_distinct(F.flatten(F.collect_list("items"))))
+        whole = whole.groupBy("doc_id").agg(F.first("n_words").alias("n_words"), merged.alias("spans"), names.alias("items"), F.max("near").alias("near"))
+        whole = whole.withColumn("doc_id", F.col("doc_id.doc_id"))
     return whole
