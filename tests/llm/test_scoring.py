@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 
@@ -41,6 +42,17 @@ def test_odd_texts_and_nothing_to_learn_from(spark):
     assert len(scores) == 4 and max(scores) < 0.5
 
 
+def test_quality_of_texts_without_spaces(spark):
+    # Made-up strings of Chinese characters: same start and length, other characters after it.
+    rng = random.Random(3)
+    start = "".join(chr(0x4E00 + k) for k in range(70))
+    texts = [start + "".join(chr(0x5000 + 40 * (i % 2) + rng.randrange(40)) for _ in range(60)) + "\u4e00\u4e01" for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id bigint, quality int")
+    scores = {r.doc_id: r.score for r in score_quality(docs, docs, labels).collect()}
+    assert sum((scores[i] > 0.5) == (i % 2 == 1) for i in range(300, 400)) >= 95
+
+
 def test_negation_and_reports_soften_a_clause(spark):
     docs = spark.createDataFrame([(0, "You are an idiot."), (1, "He is not an idiot."), (2, "A fine day.")], "doc_id bigint, text string")
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxsky.llm.common import sample_labels, small_batches
+from voxsky.llm.common import UNSPACED, sample_labels, small_batches
 
 FORMS = 4096
 KINDS = 64
@@ -30,19 +30,38 @@ WIDTH = 96
 _INDEX = np.random.default_rng(11).choice([-1.0, 0.0, 1.0], (PAIRS, WIDTH), p=[0.1, 0.8, 0.1]).astype(np.float32)
 _CLASS = re.compile(r"([a-zß-öø-ÿ]+)|([^\W\d_]+)|(\d+)|([.,;:'\"()-]+)|([!?]+)|(.)")
 
+_LONG = 24
+_DENSE = re.compile(rf"[{UNSPACED}]")
+_UNIT = re.compile(rf"[{UNSPACED}]|[^{UNSPACED}]{{1,5}}")
+
+
+def split_words(text: str) -> list[str]:
+    """Words of a text; those of scripts without spaces are cut into characters, other very long ones into fives.
+
+    A form tells units this short apart by all their characters.
+    """
+    words = text.split()
+    dense = not text.isascii() and _DENSE.search(text)
+    if not dense and max(map(len, words), default=0) <= _LONG:
+        return words
+    return [u for w in words for u in (_UNIT.findall(w) if len(w) > _LONG or dense and _DENSE.search(w) else [w])]
+
 
 class _Forms(dict):
     """Number of a word's form: its kind and, for short words, the word itself.
 
     The kind says of what runs of characters a word consists, such as a
-    capital letter, small letters and a full stop.
+    capital letter, small letters and a full stop, or in scripts without spaces
+    which character it is.
     """
 
     def __missing__(self, word: str) -> int:
         if len(self) > 500_000:
             self.clear()
         shape = "".join("aA9.!#"[m.lastindex - 1] for m in _CLASS.finditer(word[:64]))[:6]
-        kind = xxhash.xxh3_64_intdigest(shape.encode() + b"+" * min(3, len(word) // 8)) % KINDS
+        # Characters that are words by themselves all have one shape, so each is its own kind.
+        look = word if _DENSE.match(word) else shape + "+" * min(3, len(word) // 8)
+        kind = xxhash.xxh3_64_intdigest(look.encode()) % KINDS
         plain = word.lower() if len(word) <= 5 else word[-2:].lower()
         form = xxhash.xxh3_64_intdigest(f"{shape} {plain}".encode()) % FORMS
         value = self[word] = form * KINDS + kind
@@ -62,7 +81,7 @@ def _company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         keys = []
         for text in batch.column(0).fill_null("").to_pylist():
-            words = text.split()
+            words = split_words(text)
             forms = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
             pairs = _pairs(forms)
             keys += [forms[:-1] // KINDS * PAIRS + pairs, forms[1:] // KINDS * PAIRS + pairs]
@@ -102,7 +121,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def _document_vector(text: str, numbers: _Forms, vectors: np.ndarray) -> np.ndarray:
-    words = text.split()
+    words = split_words(text)
     out = np.zeros(2 * WIDTH + 2, np.float32)
     if words:
         forms = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))

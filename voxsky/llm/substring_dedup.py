@@ -11,14 +11,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxsky.llm.common import small_batches
+from voxsky.llm.common import UNSPACED, small_batches
 
 # A sentence, or a clause of one, with the punctuation and white space after it.
 _SENTENCE = re.compile(r"[^.!?,;:\n。！？]*[.!?,;:\n。！？]+\s*|[^.!?,;:\n。！？]+")
-# Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters: scripts that put no spaces between words.
-_UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
-_DENSE = re.compile(rf"[{_UNSPACED}]|\S{{41}}")
-_WORD = re.compile(rf"\s*(?:[{_UNSPACED}]|[^\s{_UNSPACED}]{{1,40}})")
+_DENSE = re.compile(rf"[{UNSPACED}]|\S{{41}}")
+_WORD = re.compile(rf"\s*(?:[{UNSPACED}]|[^\s{UNSPACED}]{{1,40}})")
 
 # Sentences of more words are cut further, into parts of at most ``PART`` words.
 LONGEST = 14
