@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voxsky.session import scratch_path
@@ -30,6 +30,31 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def running_totals(df: DataFrame, value: Column, order: Sequence[Column], group: Sequence[str] = (), name: str = "total") -> DataFrame:
+    """Add ``name``: the sum of ``value`` over a row and all before it, in ``order`` within its ``group``.
+
+    Rows are sorted over all partitions, and each partition then starts from the
+    sums of those before it, so a group of any size is spread over many tasks.
+    With a value of 1 this numbers the rows.  Rows that ``order`` doesn't tell
+    apart follow each other in any order.
+    """
+    ordered = df.withColumn(name, value.cast("bigint")).orderBy(*(F.asc_nulls_last(g) for g in group), *order)
+    placed = saved(ordered.withColumn("_place", F.monotonically_increasing_id()), "ordered")
+    # The id's upper bits are the number of the partition.
+    placed = placed.withColumn("_part", F.shiftright("_place", 33))
+    sums = placed.groupBy(*group, "_part").agg(F.sum(name).alias("_sum"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select(
+        F.col("_part").alias("_of"), *(F.col(g).alias(f"_{g}") for g in group), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")
+    )
+    same = F.col("_part") == F.col("_of")
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"_{g}"))
+    here = Window.partitionBy(*group, "_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    placed = placed.withColumn(name, F.sum(name).over(here)).join(before, same, "left")
+    return placed.withColumn(name, F.col(name) + F.col("_before")).select(*df.columns, name)
+
+
 def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     """Whether a row belongs to the fifth that no model learns from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0, F.lit(False))

@@ -14,11 +14,13 @@ from voxsky.llm.common import held_out, saved, table
 from voxsky.llm.decontaminate import find_passages
 from voxsky.llm.language_id import identify_language
 from voxsky.llm.line_dedup import drop_repeated_chunks
+from voxsky.llm.mixing import mix_sources
 from voxsky.llm.near_dedup import near_duplicates
 from voxsky.llm.nearest import nearest
 from voxsky.llm.packing import pack, token_pieces
 from voxsky.llm.private_data import KINDS, find_private_data, spans_text
 from voxsky.llm.quality import score_quality
+from voxsky.llm.resampling import resample_to_target
 from voxsky.llm.substring_dedup import drop_repeated_passages
 from voxsky.llm.toxicity import score_toxicity
 
@@ -101,3 +103,14 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     scored = score_toxicity(docs, docs, table(spark, root, "labels"))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "patterns")
+
+
+def target_resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn to read like the benchmark items."""
+    drawn = resample_to_target(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of all sources takes of every document."""
+    return mix_sources(table(spark, root, "documents"))
