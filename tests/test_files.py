@@ -9,7 +9,7 @@ import tempfile
 
 import numpy as np
 
-from voxsky.plans import files, stack
+from voxsky.plans import deliveries, files, stack
 from voxsky.sources import fits, nifti
 
 
@@ -38,7 +38,8 @@ def test_fits_exposure_round_trip_and_bands():
     assert header["FLUXMAG0"] == 2.5e11 and header["CRVAL1"] == 213.6
     assert np.array_equal(planes["image"], img, equal_nan=True)
     assert np.array_equal(planes["mask"], msk) and np.array_equal(planes["variance"], var)
-    bands = list(fits.read_exposure_bands(path, 10))
+    with fits.open_random(path) as f:
+        bands = list(fits.read_exposure_bands(f, 10))
     assert [b[1] for b in bands] == [0, 10, 20, 30]
     assert np.array_equal(np.vstack([b[3] for b in bands]), img, equal_nan=True)
 
@@ -88,12 +89,14 @@ def test_fits_ingest_from_written_exposures(spark, sf01):
     tiles = read_table(spark, sf01, "exposure_tiles").dropDuplicates(["visit", "ccd", "y0", "x0"])
     meta = exposures.current_meta_of(read_table(spark, sf01, "exposure_meta"))
     files.write_exposure_fits(tiles, meta, out).collect()
-    back = files.read_fits_tiles(spark, out)
+    found = deliveries.decode_exposures(deliveries.folder_files(spark, out, "*.fits"))
+    assert found.filter("error is not null").count() == 0
+    back = found.select(tiles.columns)
     ok = exposures.ok_exposures(tiles, meta)
     orig = exposures.exposure_cells_of(tiles, ok)
     cells = exposures.exposure_cells_of(back, ok)
     assert cells.exceptAll(orig).count() == 0 and orig.exceptAll(cells).count() == 0
-    m = files.read_fits_meta(spark, out).where("error IS NULL").select("visit", "ccd", "flux_mag0")
+    m = found.select("visit", "ccd", "flux_mag0").distinct()
     assert m.exceptAll(meta.select("visit", "ccd", "flux_mag0").join(m.select("visit", "ccd"), ["visit", "ccd"])).count() == 0
 
 
@@ -104,7 +107,8 @@ def test_files_cut_short_are_named_and_give_no_tiles(spark):
         nifti.write_volume(os.path.join(d, subject, "dwi.nii.gz"), whole, np.eye(4))
     with open(os.path.join(d, "0002", "dwi.nii.gz"), "r+b") as f:
         f.truncate(os.path.getsize(f.name) // 2)
-    assert {(r.subject, r.vol) for r in files.read_nifti_tiles(spark, d).collect()} == {("0001", 0), ("0001", 1), ("0001", 2)}
-    found = {r.subject: r for r in files.read_nifti_affines(spark, d).collect()}
-    assert found["0001"].error is None and found["0001"].n_vols == 3
-    assert found["0002"].error and found["0002"].nx is None
+    parts, tiles = deliveries.decode_scans(deliveries.folder_files(spark, d, "*.nii*"))
+    assert {(r.subject, r.vol) for r in tiles.collect()} == {("0001", 0), ("0001", 1), ("0001", 2)}
+    found = {r.subject: r for r in parts.collect()}
+    assert found["0001"].error is None and found["0001"].part_vols == 3
+    assert found["0002"].error

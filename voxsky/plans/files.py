@@ -1,42 +1,21 @@
-"""File ingest and export jobs: FITS exposures and co-adds, NIfTI volumes
-and maps.
+"""File export jobs: FITS exposures and co-adds, NIfTI maps.
 
 Writers run inside ``groupBy(key).applyInArrow``: each group writes one file
 through ``pyarrow.fs`` and returns a manifest row, so Spark's driver only sees
-the manifest.  Readers list files with Spark's ``binaryFile`` source without
-loading their bytes, then each task opens its file and streams it.
+the manifest.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voxsky.plans.deliveries import CARDS
 from voxsky.sources import fits, nifti
 
-# --------------------------------------------------------------------------
-# Listing
-# --------------------------------------------------------------------------
-
-
-def list_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
-    """One row per file (path, length) under ``path`` matching ``glob``; bytes are not read."""
-    return (
-        spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-        .load(path).select("path", "length")
-    )
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 # --------------------------------------------------------------------------
 # FITS co-add export
 # --------------------------------------------------------------------------
@@ -85,95 +64,9 @@ def export_coadd_fits(spark: SparkSession, root: str, out_dir: str | None = None
 
 
 # --------------------------------------------------------------------------
-# FITS exposure ingest
+# FITS exposures
 # --------------------------------------------------------------------------
 
-TILE_SCHEMA = T.StructType([
-    T.StructField("visit", T.StringType()), T.StructField("ccd", T.IntegerType()),
-    T.StructField("y0", T.IntegerType()), T.StructField("x0", T.IntegerType()),
-    T.StructField("h", T.IntegerType()), T.StructField("w", T.IntegerType()),
-    T.StructField("image", T.BinaryType()), T.StructField("mask", T.BinaryType()), T.StructField("variance", T.BinaryType()),
-])
-
-META_KEYS = ["FILTER", "FLUXMAG0", "CRVAL1", "CRVAL2", "CRPIX1", "CRPIX2", "CD1_1", "CD1_2", "CD2_1", "CD2_2", "EXPTIME", "PSFSIGMA"]
-META_SCHEMA = T.StructType([
-    T.StructField("visit", T.StringType()), T.StructField("ccd", T.IntegerType()), T.StructField("band", T.StringType()),
-    *[T.StructField(c, T.DoubleType()) for c in ("flux_mag0", "crval1", "crval2", "crpix1", "crpix2", "cd11", "cd12", "cd21", "cd22", "exp_time", "psf_sigma")],
-    T.StructField("error", T.StringType()),
-])
-
-EXPOSURE_NAME = r"instcal(\d+)\.(\d+)\.fits$"
-
-
-def _exposure_files(spark: SparkSession, path: str) -> DataFrame:
-    files = list_files(spark, path, "instcal*.fits")
-    return files.select(
-        "path",
-        F.regexp_extract("path", EXPOSURE_NAME, 1).alias("visit"),
-        F.regexp_extract("path", EXPOSURE_NAME, 2).cast("int").alias("ccd"),
-    ).where(F.col("visit") != "")
-
-
-def read_fits_tiles(spark: SparkSession, path: str, tile: tuple[int, int] = (32, 32)) -> DataFrame:
-    """Exposure tiles (little-endian planes, x fastest) from ``instcal<visit>.<ccd>.fits`` files.
-
-    A file that can't be read to its end gives no tiles; :func:`read_fits_meta`
-    names it with the error.
-    """
-    th, tw = tile
-
-    def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for p, visit, ccd in zip(b.column("path").to_pylist(), b.column("visit").to_pylist(), b.column("ccd").to_pylist()):
-                rows = {k: [] for k in TILE_SCHEMA.names}
-                try:
-                    for _, y0, hh, img, msk, var in fits.read_exposure_bands(_local(p), th):
-                        for x0 in range(0, img.shape[1], tw):
-                            ww = min(tw, img.shape[1] - x0)
-                            rows["visit"].append(visit)
-                            rows["ccd"].append(ccd)
-                            rows["y0"].append(y0)
-                            rows["x0"].append(x0)
-                            rows["h"].append(hh)
-                            rows["w"].append(ww)
-                            rows["image"].append(np.ascontiguousarray(img[:, x0:x0 + ww]).astype("<f4").tobytes())
-                            rows["mask"].append(None if msk is None else np.ascontiguousarray(msk[:, x0:x0 + ww]).astype("<i4").tobytes())
-                            rows["variance"].append(None if var is None else np.ascontiguousarray(var[:, x0:x0 + ww]).astype("<f4").tobytes())
-                except (OSError, ValueError, KeyError):
-                    continue
-                if rows["visit"]:
-                    yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([(f.name, _arrow(f.dataType)) for f in TILE_SCHEMA.fields]))
-
-    return _exposure_files(spark, path).mapInArrow(fn, TILE_SCHEMA)
-
-
-def read_fits_meta(spark: SparkSession, path: str) -> DataFrame:
-    """Header metadata per exposure file; unreadable files get an ``error`` instead of failing the job."""
-    names = META_SCHEMA.names
-
-    def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            rows = {k: [] for k in names}
-            for p, visit, ccd in zip(b.column("path").to_pylist(), b.column("visit").to_pylist(), b.column("ccd").to_pylist()):
-                err, h = None, {}
-                try:
-                    with fits.open_input(_local(p)) as f:
-                        h = fits.read_header(f) or {}
-                    for _ in fits.read_exposure_bands(_local(p), 32):
-                        pass
-                except (OSError, ValueError, KeyError) as e:
-                    err = type(e).__name__
-                vals = [h.get(k) for k in META_KEYS]
-                rows["visit"].append(visit)
-                rows["ccd"].append(ccd)
-                rows["band"].append(None if vals[0] is None else str(vals[0]))
-                for name, v in zip(names[3:-1], vals[1:]):
-                    rows[name].append(float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None)
-                rows["error"].append(err)
-            yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([(f.name, _arrow(f.dataType)) for f in META_SCHEMA.fields]))
-
-    return _exposure_files(spark, path).mapInArrow(fn, META_SCHEMA)
-
 
 def write_exposure_fits(tiles: DataFrame, meta: DataFrame, out_dir: str) -> DataFrame:
     """Write one ``instcal<visit>.<ccd>.fits`` per exposure from tiles and metadata; returns a manifest."""
@@ -197,7 +90,7 @@ def write_exposure_fits(tiles: DataFrame, meta: DataFrame, out_dir: str) -> Data
                     arr[y0:y0 + h, x0:x0 + w] = np.frombuffer(blob, dtype=dt).reshape(h, w)
         visit, ccd = d["visit"][0], d["ccd"][0]
         header = [("FILTER", d["band"][0] or "")]
-        for key, col in zip(META_KEYS[1:], ["flux_mag0", "crval1", "crval2", "crpix1", "crpix2", "cd11", "cd12", "cd21", "cd22", "exp_time", "psf_sigma"]):
+        for col, key in CARDS.items():
             if d[col][0] is not None:
                 header.append((key, float(d[col][0])))
         path = f"{out_dir.rstrip('/')}/instcal{visit}.{ccd}.fits"
@@ -212,86 +105,6 @@ def write_exposure_fits(tiles: DataFrame, meta: DataFrame, out_dir: str) -> Data
 # NIfTI
 # --------------------------------------------------------------------------
 
-VOLUME_TILE_SCHEMA = T.StructType([
-    T.StructField("subject", T.StringType()), T.StructField("vol", T.IntegerType()),
-    T.StructField("x0", T.IntegerType()), T.StructField("y0", T.IntegerType()), T.StructField("z0", T.IntegerType()),
-    T.StructField("sx", T.IntegerType()), T.StructField("sy", T.IntegerType()), T.StructField("sz", T.IntegerType()),
-    T.StructField("values", T.BinaryType()),
-])
-
-SUBJECT_NAME = r"([^/]+)/[^/]*\.nii(\.gz)?$"
-
-
-def _volume_error(path: str) -> str | None:
-    """Why a NIfTI file can't be read to its end, or None."""
-    try:
-        for _ in nifti.iter_volumes(path):
-            pass
-    except (OSError, ValueError, EOFError, zlib.error) as e:
-        return type(e).__name__
-    return None
-
-
-def read_nifti_tiles(spark: SparkSession, path: str, tile: tuple[int, int, int] = (10, 12, 10), glob: str = "*.nii*") -> DataFrame:
-    """Volume tiles (little-endian float32, C order, z fastest) from 3-D / 4-D NIfTI files.
-
-    The subject is the folder holding the file.  Each task streams its file
-    one volume at a time and cuts it into tiles.  A file that can't be read to its
-    end gives no tiles; :func:`read_nifti_affines` names it with the error.
-    """
-    files = list_files(spark, path, glob).select("path", F.regexp_extract("path", SUBJECT_NAME, 1).alias("subject"))
-    tx, ty, tz = tile
-
-    def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for p, subj in zip(b.column("path").to_pylist(), b.column("subject").to_pylist()):
-                if _volume_error(_local(p)):
-                    continue
-                for _, t, vol in nifti.iter_volumes(_local(p)):
-                    rows = {k: [] for k in VOLUME_TILE_SCHEMA.names}
-                    nx, ny, nz = vol.shape
-                    for x0 in range(0, nx, tx):
-                        for y0 in range(0, ny, ty):
-                            for z0 in range(0, nz, tz):
-                                blk = np.ascontiguousarray(vol[x0:x0 + tx, y0:y0 + ty, z0:z0 + tz], dtype="<f4")
-                                for k, v in zip(VOLUME_TILE_SCHEMA.names, (subj, t, x0, y0, z0, *blk.shape, blk.tobytes())):
-                                    rows[k].append(int(v) if isinstance(v, (np.integer,)) else v)
-                    yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([(f.name, _arrow(f.dataType)) for f in VOLUME_TILE_SCHEMA.fields]))
-
-    return files.mapInArrow(fn, VOLUME_TILE_SCHEMA)
-
-
-def read_nifti_affines(spark: SparkSession, path: str, glob: str = "*.nii*") -> DataFrame:
-    """Per file: subject, grid shape, volume count and the sform affine (16 numbers, row-major).
-
-    A file that can't be read to its end has an ``error`` and nulls in place of these.
-    """
-    files = list_files(spark, path, glob).select("path", F.regexp_extract("path", SUBJECT_NAME, 1).alias("subject"))
-    schema = T.StructType([
-        T.StructField("subject", T.StringType()), T.StructField("path", T.StringType()),
-        T.StructField("nx", T.IntegerType()), T.StructField("ny", T.IntegerType()), T.StructField("nz", T.IntegerType()),
-        T.StructField("n_vols", T.IntegerType()), T.StructField("affine", T.ArrayType(T.DoubleType())),
-        T.StructField("error", T.StringType()),
-    ])
-
-    def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            out = {k: [] for k in schema.names}
-            for p, subj in zip(b.column("path").to_pylist(), b.column("subject").to_pylist()):
-                if error := _volume_error(_local(p)):
-                    values = (subj, p, None, None, None, None, None, error)
-                else:
-                    h = nifti.read_header(_local(p))
-                    shape = list(h["shape"]) + [1, 1, 1, 1]
-                    n_vols = shape[3] if len(h["shape"]) > 3 else 1
-                    values = (subj, p, *shape[:3], n_vols, h["affine"].ravel().tolist(), None)
-                for k, v in zip(schema.names, values):
-                    out[k].append(v)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([(f.name, _arrow(f.dataType)) for f in schema.fields]))
-
-    return files.mapInArrow(fn, schema)
-
-
 MANIFEST_MAPS = T.StructType([
     T.StructField("subject", T.StringType()), T.StructField("map", T.StringType()),
     T.StructField("path", T.StringType()), T.StructField("n_voxels", T.LongType()),
@@ -336,34 +149,3 @@ def export_dti_maps_nifti(spark: SparkSession, root: str, out_dir: str | None =
 
     out = out_dir or output_root(spark, "dti-maps")
     return materialize(write_subject_maps(end_to_end_of(spark, root), current_headers(spark, root), out))
-
-
-def write_volume_nifti(cells: DataFrame, headers: DataFrame, out_dir: str) -> DataFrame:
-    """Write each subject's volumes as one 4-D gzip NIfTI file (x, y, z, vol); returns a manifest.
-
-    Volumes are gathered per subject, so this is meant for exports of
-    moderate grids; readers stream the files back one volume at a time.
-    """
-    h = headers.select("subject", "nx", "ny", "nz", "n_vols", "affine")
-    j = cells.join(h, "subject")
-    schema = T.StructType([T.StructField("subject", T.StringType()), T.StructField("path", T.StringType())])
-
-    def fn(table: pa.Table) -> pa.Table:
-        subj = table.column("subject")[0].as_py()
-        nx, ny, nz, nv = (int(table.column(c)[0].as_py()) for c in ("nx", "ny", "nz", "n_vols"))
-        aff = np.array([float(v) for v in table.column("affine")[0].as_py().split()], dtype=np.float64).reshape(4, 4)
-        arr = np.full((nx, ny, nz, nv), np.nan, dtype=np.float32)
-        arr[table.column("x").to_numpy(), table.column("y").to_numpy(), table.column("z").to_numpy(), table.column("vol").to_numpy()] = (
-            table.column("value").to_numpy(zero_copy_only=False))
-        path = f"{out_dir.rstrip('/')}/{subj}/dwi.nii.gz"
-        nifti.write_volume(path, arr, aff)
-        return pa.table({"subject": [subj], "path": [path]})
-
-    return j.groupBy("subject").applyInArrow(fn, schema)
-
-
-def _arrow(dt: T.DataType) -> pa.DataType:
-    return {
-        T.StringType: pa.string(), T.IntegerType: pa.int32(), T.LongType: pa.int64(), T.DoubleType: pa.float64(),
-        T.FloatType: pa.float32(), T.BinaryType: pa.binary(),
-    }.get(type(dt)) or (pa.list_(pa.float64()) if isinstance(dt, T.ArrayType) else pa.string())

@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxsky.session import output_root
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -31,12 +33,21 @@ def stage(spark: SparkSession, path: str, build: Callable[[], DataFrame], partit
 
     Reading back cuts the lineage, so later stages start from stored rows.
     """
+    df = build()
     if not is_complete(spark, path):
-        w = build().write.mode("overwrite")
+        w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
-    return spark.read.parquet(path)
+    # With its schema, or partition values like 0000013 would come back as numbers.
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared one and read back, so that several consumers read files instead of computing it again."""
+    path = output_root(df.sparkSession, name) + "/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def written_partitions(spark: SparkSession, path: str, column: str) -> set[str]:

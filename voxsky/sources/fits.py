@@ -8,6 +8,7 @@ of rows at a time rather than whole.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,7 @@ BLOCK = 2880
 CARD = 80
 BITPIX = {np.dtype(">f8"): -64, np.dtype(">f4"): -32, np.dtype(">i4"): 32, np.dtype(">i2"): 16, np.dtype(">i8"): 64, np.dtype("u1"): 8}
 DTYPES = {-64: ">f8", -32: ">f4", 32: ">i4", 16: ">i2", 64: ">i8", 8: "u1"}
+PLANES = ("image", "mask", "variance")
 
 
 def _card(key: str, value, comment: str = "") -> bytes:
@@ -90,10 +92,14 @@ def _parse_value(raw: str):
 def read_header(f) -> dict | None:
     """Read header cards up to END (whole blocks); None at end of file."""
     cards = {}
+    started = False
     while True:
         block = f.read(BLOCK)
-        if not block:
+        if not block and not started:
             return None
+        if len(block) < BLOCK:
+            raise ValueError("the file is cut short")
+        started = True
         for i in range(0, BLOCK, CARD):
             card = block[i:i + CARD].decode("ascii", "replace")
             key = card[:8].strip()
@@ -103,25 +109,31 @@ def read_header(f) -> dict | None:
                 cards[key] = _parse_value(card[10:])
 
 
-def iter_hdus(f) -> Iterator[tuple[dict, int, tuple[int, int]]]:
-    """Yield (header, bitpix, (rows, cols)) and leave ``f`` at the HDU's data.
+def data_size(h: dict) -> int:
+    """Bytes of the data that follow a header, without padding."""
+    axes = [h.get(f"NAXIS{k}", 0) for k in range(1, h.get("NAXIS", 0) + 1)]
+    return abs(h.get("BITPIX", 8)) // 8 * h.get("GCOUNT", 1) * (h.get("PCOUNT", 0) + math.prod(axes)) if axes else 0
 
-    The caller must consume exactly the data bytes (or call ``skip_data``)."""
-    while True:
-        h = read_header(f)
-        if h is None:
-            return
-        naxis = h.get("NAXIS", 0)
-        shape = (h.get("NAXIS2", 1), h.get("NAXIS1", 0)) if naxis >= 1 else (0, 0)
-        yield h, h.get("BITPIX", 8), shape
 
+def padded(n: int) -> int:
+    return n + (-n) % BLOCK
 
-def data_size(bitpix: int, shape: tuple[int, int]) -> int:
-    return shape[0] * shape[1] * abs(bitpix) // 8
 
+def physical(h: dict, stored: np.ndarray) -> np.ndarray:
+    """Pixel values that stored numbers stand for, by the header's BSCALE, BZERO and BLANK.
 
-def padded(n: int) -> int:
-    return n + (-n) % BLOCK
+    Integers that are only shifted by a whole number, as unsigned ones are, stay integers.
+    """
+    scale, zero, blank = h.get("BSCALE", 1), h.get("BZERO", 0), h.get("BLANK")
+    whole = stored.dtype.kind in "iu"
+    if whole and blank is None and scale == 1 and zero == int(zero):
+        return stored.astype(np.int64) + int(zero) if zero else stored
+    if not whole and scale == 1 and zero == 0:
+        return stored
+    values = zero + scale * stored.astype(np.float64)
+    if whole and blank is not None:
+        values[stored == blank] = np.nan
+    return values
 
 
 def open_input(path: str):
@@ -142,58 +154,64 @@ def open_random(path: str):
     return fs.open_input_file(p)
 
 
-def hdu_index(f) -> list[tuple[str, dict, int, tuple[int, int], int]]:
-    """(name, header, bitpix, shape, data offset) of every HDU, seeking past the data."""
+def hdu_index(f) -> list[tuple[str, dict, int]]:
+    """(name, header, data offset) of every HDU, seeking past the data; the first one is ``primary`` unless it has a name."""
+    f.seek(0)
+    if f.read(9) != b"SIMPLE  =":
+        raise ValueError("not a FITS file")
+    f.seek(0, 2)
+    size = f.tell()
+    f.seek(0)
     out = []
-    i = 0
-    while True:
-        h = read_header(f)
-        if h is None:
-            return out
-        naxis = h.get("NAXIS", 0)
-        shape = (h.get("NAXIS2", 1), h.get("NAXIS1", 0)) if naxis >= 1 else (0, 0)
-        bitpix = h.get("BITPIX", 8)
-        name = "image" if i == 0 else str(h.get("EXTNAME", f"HDU{i}")).strip().lower()
+    while f.tell() < size and (h := read_header(f)) is not None:
         off = f.tell()
-        out.append((name, h, bitpix, shape, off))
-        f.seek(off + padded(data_size(bitpix, shape)))
-        i += 1
+        if off + data_size(h) > size:
+            raise ValueError("the file is cut short")
+        out.append((str(h.get("EXTNAME", f"HDU{len(out)}" if out else "primary")).strip().lower(), h, off))
+        f.seek(min(size, off + padded(data_size(h))))
+    return out
 
 
-def read_exposure_bands(path: str, band_rows: int = 32) -> Iterator[tuple[dict, int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Stream an exposure file as (header, y0, h, image, mask, variance) bands of rows.
+def exposure_planes(f) -> tuple[dict, dict[str, tuple[dict, int]]]:
+    """Header of an exposure and, by name, header and data offset of its image, mask and variance.
+
+    Planes are found by EXTNAME in any order; an image without a name is the
+    primary one.  Cards of the image's own header come before the primary
+    header's.  Raises ValueError, saying why, unless all three are there and have
+    one shape.
+    """
+    found = hdu_index(f)
+    planes = {name: (h, off) for name, h, off in reversed(found)}
+    if "image" not in planes and found[0][1].get("NAXIS", 0):
+        planes["image"] = found[0][1:]
+    for name in PLANES:
+        if name not in planes or planes[name][0].get("NAXIS") != 2:
+            raise ValueError(f"no {name} plane")
+    if len({(planes[n][0]["NAXIS1"], planes[n][0]["NAXIS2"]) for n in PLANES}) > 1:
+        raise ValueError("planes differ in shape")
+    return found[0][1] | planes["image"][0], {n: planes[n] for n in PLANES}
+
+
+def read_exposure_bands(f, band_rows: int = 32) -> Iterator[tuple[dict, int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Stream an open exposure file as (header, y0, h, image, mask, variance) bands of rows.
 
     HDU offsets are found first by seeking past the data; each band then
     reads ``band_rows`` rows of every plane, so memory stays at one band.
     """
-    with open_random(path) as f:
-        idx = {name: (h, bitpix, shape, off) for name, h, bitpix, shape, off in hdu_index(f)}
-        header, bp, (rows, cols), off_i = idx["image"]
-        planes = {k: idx.get(k) for k in ("image", "mask", "variance")}
-        for y0 in range(0, rows, band_rows):
-            hh = min(band_rows, rows - y0)
-            out = {}
-            for k, meta in planes.items():
-                if meta is None:
-                    out[k] = None
-                    continue
-                _, bitpix, (r, c), off = meta
-                dt = np.dtype(DTYPES[bitpix])
-                f.seek(off + y0 * c * dt.itemsize)
-                out[k] = np.frombuffer(f.read(hh * c * dt.itemsize), dtype=dt).reshape(hh, c)
-            yield header, y0, hh, out["image"], out["mask"], out["variance"]
+    header, planes = exposure_planes(f)
+    rows, cols = planes["image"][0]["NAXIS2"], planes["image"][0]["NAXIS1"]
+    for y0 in range(0, rows, band_rows):
+        hh = min(band_rows, rows - y0)
+        out = []
+        for h, off in planes.values():
+            dt = np.dtype(DTYPES[h["BITPIX"]])
+            f.seek(off + y0 * cols * dt.itemsize)
+            out.append(physical(h, np.frombuffer(f.read(hh * cols * dt.itemsize), dtype=dt).reshape(hh, cols)))
+        yield header, y0, hh, *out
 
 
 def read_planes(path: str) -> tuple[dict, dict[str, np.ndarray]]:
-    """Whole planes of a (small) file by HDU name; for tests and round-trip checks."""
-    out = {}
-    header = {}
-    with open_input(path) as f:
-        for i, (h, bitpix, shape) in enumerate(iter_hdus(f)):
-            if i == 0:
-                header = h
-            name = "image" if i == 0 else str(h.get("EXTNAME", f"HDU{i}")).strip().lower()
-            n = data_size(bitpix, shape)
-            buf = f.read(padded(n))[:n]
-            out[name] = np.frombuffer(buf, dtype=np.dtype(DTYPES[bitpix])).reshape(shape)
-    return header, out
+    """Whole planes of a (small) exposure file by name; for tests and round-trip checks."""
+    with open_random(path) as f:
+        header, _, _, *planes = next(read_exposure_bands(f, 1 << 30))
+    return header, dict(zip(PLANES, planes, strict=True))

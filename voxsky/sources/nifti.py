@@ -14,10 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from voxsky.sources.fits import open_input, open_output
+from voxsky.sources.fits import open_output, open_random
 
 # NIfTI-1 datatype codes and their little-endian NumPy types.
-DATATYPES = {2: "<u1", 4: "<i2", 8: "<i4", 16: "<f4", 64: "<f8", 256: "<i1", 512: "<u2", 768: "<u4"}
+DATATYPES = {2: "<u1", 4: "<i2", 8: "<i4", 16: "<f4", 64: "<f8", 256: "<i1", 512: "<u2", 768: "<u4", 1024: "<i8", 1280: "<u8"}
 CODES = {np.dtype(v): k for k, v in DATATYPES.items()}
 HEADER_SIZE = 348
 VOX_OFFSET = 352
@@ -57,18 +57,22 @@ def write_volume(path: str, data: np.ndarray, affine: np.ndarray, compress: bool
 
 
 def parse_header(h: bytes) -> dict:
-    if struct.unpack_from("<i", h, 0)[0] != HEADER_SIZE:
-        raise ValueError("not a little-endian NIfTI-1 file")
-    dim = struct.unpack_from("<8h", h, 40)
-    code = struct.unpack_from("<h", h, 70)[0]
-    vox = int(struct.unpack_from("<f", h, 108)[0])
-    slope, inter = struct.unpack_from("<2f", h, 112)
-    srow = [struct.unpack_from("<4f", h, off) for off in (280, 296, 312)]
+    """Fields of a header in either byte order."""
+    order = next((o for o in "<>" if len(h) == HEADER_SIZE and struct.unpack_from(f"{o}i", h, 0)[0] == HEADER_SIZE), None)
+    if order is None:
+        raise ValueError("not a NIfTI-1 file")
+    dim = struct.unpack_from(f"{order}8h", h, 40)
+    code = struct.unpack_from(f"{order}h", h, 70)[0]
+    if code not in DATATYPES or not 1 <= dim[0] <= 7 or min(dim[1:1 + dim[0]]) < 1:
+        raise ValueError(f"unknown data type {code} or shape {dim}")
+    vox = int(struct.unpack_from(f"{order}f", h, 108)[0])
+    slope, inter = struct.unpack_from(f"{order}2f", h, 112)
+    srow = [struct.unpack_from(f"{order}4f", h, off) for off in (280, 296, 312)]
     affine = np.vstack([np.array(srow, dtype=np.float64), [0.0, 0.0, 0.0, 1.0]])
-    pix = struct.unpack_from("<8f", h, 76)
+    pix = struct.unpack_from(f"{order}8f", h, 76)
     return {
         "shape": tuple(int(d) for d in dim[1:1 + dim[0]]),
-        "dtype": np.dtype(DATATYPES[code]),
+        "dtype": np.dtype(DATATYPES[code]).newbyteorder(order),
         "vox_offset": vox,
         "slope": slope,
         "inter": inter,
@@ -77,33 +81,50 @@ def parse_header(h: bytes) -> dict:
     }
 
 
-def _stream(path: str):
-    raw = open_input(path)
-    return gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
+def open_content(raw):
+    """A stream over an open file, unpacked if its first bytes are those of gzip."""
+    head = raw.read(2)
+    raw.seek(0)
+    return gzip.GzipFile(fileobj=raw) if head == b"\x1f\x8b" else raw
 
 
 def read_header(path: str) -> dict:
-    with _stream(path) as f:
-        return parse_header(f.read(HEADER_SIZE))
+    with open_random(path) as raw:
+        return parse_header(open_content(raw).read(HEADER_SIZE))
 
 
 def iter_volumes(path: str) -> Iterator[tuple[dict, int, np.ndarray]]:
-    """Yield (header, volume index, 3-D array [x, y, z]) one volume at a time."""
-    with _stream(path) as f:
-        hdr = parse_header(f.read(HEADER_SIZE))
-        f.read(hdr["vox_offset"] - HEADER_SIZE)
-        shape = hdr["shape"]
-        nx, ny, nz = (list(shape) + [1, 1, 1])[:3]
-        nt = shape[3] if len(shape) > 3 else 1
-        n = nx * ny * nz
-        dt = hdr["dtype"]
-        scale = hdr["slope"] not in (0.0, 1.0) or hdr["inter"] != 0.0
-        for t in range(nt):
-            buf = f.read(n * dt.itemsize)
-            vol = np.frombuffer(buf, dtype=dt).reshape((nx, ny, nz), order="F")
-            if scale:
-                vol = vol * hdr["slope"] + hdr["inter"]
-            yield hdr, t, vol
+    """Volumes of a file, see :func:`volumes_of`."""
+    with open_random(path) as raw:
+        yield from volumes_of(raw)
+
+
+def volumes_of(raw) -> Iterator[tuple[dict, int, np.ndarray]]:
+    """Yield (header, volume index, 3-D array [x, y, z]) one volume at a time from an open file.
+
+    Stored numbers are scaled as the header says.  Raises ValueError, OSError,
+    EOFError or zlib.error where the file is damaged or ends early; for packed
+    files that may show only after the last volume.
+    """
+    f = open_content(raw)
+    hdr = parse_header(f.read(HEADER_SIZE))
+    f.read(max(0, hdr["vox_offset"] - HEADER_SIZE))
+    shape = hdr["shape"]
+    nx, ny, nz = (list(shape) + [1, 1, 1])[:3]
+    nt = shape[3] if len(shape) > 3 else 1
+    n = nx * ny * nz
+    dt = hdr["dtype"]
+    scale = np.isfinite(hdr["slope"]) and hdr["slope"] != 0.0 and (hdr["slope"] != 1.0 or hdr["inter"] != 0.0)
+    for t in range(nt):
+        buf = f.read(n * dt.itemsize)
+        if len(buf) < n * dt.itemsize:
+            raise ValueError("the file is cut short")
+        vol = np.frombuffer(buf, dtype=dt).reshape((nx, ny, nz), order="F")
+        if scale:
+            vol = vol * float(hdr["slope"]) + float(hdr["inter"])
+        yield hdr, t, vol
+    while f.read(1 << 20):
+        pass  # to the end, where gzip keeps its checksum
 
 
 def read_volume(path: str) -> tuple[dict, np.ndarray]:

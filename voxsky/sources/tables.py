@@ -70,6 +70,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "stack_visits": _schema(
         ("t", _L), ("visit", _S), ("obs_start", _TS), ("psf_sigma", _D), ("received_at", _TS),
     ),
+    # Exposures and scans as whole files.
+    "exposure_fits": _schema(("path", _S), ("modified_at", _TS), ("content", _B)),
+    "scan_nifti": _schema(("path", _S), ("modified_at", _TS), ("content", _B)),
     # Sky-map configuration.
     "tracts": _schema(
         ("tract_id", _I), ("ra", _D), ("dec", _D), ("radius_deg", _D),
