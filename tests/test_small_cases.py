@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -16,9 +17,11 @@ from voxsky.operators.components import label_grid
 from voxsky.operators.lstsq import design_matrix, eigen_decompose, fit_block
 from voxsky.operators.stencil import nlmeans_kernel
 from voxsky.plans import stack
-from voxsky.plans.dti import fa_expr
-from voxsky.plans.dwi_mask import dilate_faces, noise_sigma_of, otsu_of
+from voxsky.plans.dti import fa_expr, fa_md_of
+from voxsky.plans.dwi import valid_tiles_of
+from voxsky.plans.dwi_mask import mask_cells, mask_tiles_of, noise_sigma_of, otsu_of
 from voxsky.plans.stack import clipped_passes, weighted_coadd_of
+from voxsky.sources.tables import SCHEMAS
 
 
 def _pixels(spark, values):
@@ -90,37 +93,53 @@ def test_patch_id_packing(spark):
     assert tuple(r) == (1310, 13, 10)
 
 
+def volume_rows(spark, volumes: dict[tuple[str, int], np.ndarray], kind: str):
+    """One dense tile per (subject, vol) with its grid."""
+    rows = [(*k, *v.shape, 0, 0, 0, *v.shape, bytearray(v.astype(kind).tobytes())) for k, v in volumes.items()]
+    return spark.createDataFrame(rows, f"subject string, vol int, {', '.join(f'{c} int' for c in ('nx', 'ny', 'nz', 'x0', 'y0', 'z0', 'sx', 'sy', 'sz'))}, values binary")
+
+
 def test_dilation_counts(spark):
-    grid = spark.createDataFrame([("s", 5, 5, 5)], "subject string, nx int, ny int, nz int")
-    inner = spark.createDataFrame([("s", 2, 2, 2)], "subject string, x int, y int, z int")
-    corner = spark.createDataFrame([("s", 0, 0, 0)], "subject string, x int, y int, z int")
-    assert dilate_faces(inner, grid).count() == 7
-    assert dilate_faces(corner, grid).count() == 4
+    inner, corner = np.zeros((5, 5, 5)), np.zeros((5, 5, 5))
+    inner[2, 2, 2] = corner[0, 0, 0] = 1.0
+    threshold = spark.createDataFrame([("inner", 0.5), ("corner", 0.5), ("none", 0.5)], "subject string, threshold double")
+    tiles = volume_rows(spark, {("inner", 0): inner, ("corner", 0): corner, ("none", 0): np.zeros((2, 2, 2))}, "<f8").drop("vol")
+    cells = mask_cells(mask_tiles_of(tiles, threshold)).collect()
+    assert Counter((r.subject, r.core) for r in cells) == {("inner", True): 1, ("inner", False): 6, ("corner", True): 1, ("corner", False): 3}
 
 
 def test_noise_sigma_of_delta(spark):
-    grid = spark.createDataFrame([("s", 3, 3, 3)], "subject string, nx int, ny int, nz int")
-    cells = spark.createDataFrame([("s", 0, 1, 1, 1, 1.0)], "subject string, vol int, x int, y int, z int, value float")
-    r = noise_sigma_of(cells, grid).first()
-    assert math.isclose(r.sigma, math.sqrt(1 / 27), rel_tol=1e-12)
+    # Absent voxels (NaN) count as 0; a volume without any value has no noise level.
+    volume = np.full((3, 3, 3), np.nan)
+    volume[1, 1, 1] = 1.0
+    rows = noise_sigma_of(volume_rows(spark, {("s", 0): volume, ("s", 1): volume * np.nan}, "<f4")).collect()
+    assert [r.vol for r in rows] == [0]
+    assert math.isclose(rows[0].sigma, math.sqrt(1 / 27), rel_tol=1e-12)
 
 
 def test_nlmeans_constant_volume():
     block = np.full((13, 13, 13), 10.0)
     out = nlmeans_kernel(block, 5, {"sigma": 2.0})
     assert np.allclose(out, 9.59166, atol=1e-5)
-    out = nlmeans_kernel(block, 5, {"sigma": 2.0}, bias="sigma")
-    assert np.allclose(out, 9.79796, atol=1e-5)
 
 
 def test_otsu_two_levels(spark):
-    rows = [("a", float(v)) for v in [1.0] * 50 + [9.0] * 50] + [("b", 3.0), ("b", 3.0)]
-    df = spark.createDataFrame(rows, "subject string, v double")
-    thr = {r.subject: r.threshold for r in otsu_of(df, "subject", "v").collect()}
+    levels = np.array([1.0] * 50 + [9.0] * 50).reshape(10, 5, 2)
+    tiles = volume_rows(spark, {("a", 0): levels, ("b", 0): np.full((2, 1, 1), 3.0)}, "<f8")
+    thr = {r.subject: r.threshold for r in otsu_of(tiles).collect()}
     assert 1.0 < thr["a"] < 9.0 and thr["a"] < 1.1
     assert thr["b"] == 3.0
 
 
+def test_contradicting_tiles_are_rejected(spark):
+    header = spark.createDataFrame([("s", 4, 2, 2, 3)], "subject string, nx int, ny int, nz int, n_vols int")
+    one, two = (bytearray(np.full(8, v, "<f4").tobytes()) for v in (1, 2))
+    # Volume 0: a repeated tile beside another; volume 1: two tiles with one origin; volume 2: two that overlap.
+    boxes = [(0, 0, one), (0, 0, one), (0, 2, two), (1, 0, one), (1, 0, two), (1, 2, one), (2, 0, one), (2, 1, one)]
+    tiles = spark.createDataFrame([("s", v, x, 0, 0, 2, 2, 2, b) for v, x, b in boxes], SCHEMAS["dwi_tiles"])
+    assert Counter((r.vol, r.x0) for r in valid_tiles_of(tiles, header).collect()) == {(0, 0): 1, (0, 2): 1, (1, 2): 1}
+
+
 def _rotation(seed):
     q, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(3, 3)))
     return q
@@ -167,7 +186,8 @@ def test_fa_md_of_planted_eigenvalues(spark):
         fa_expr(F.lit(1.0), F.lit(1.0), F.lit(1.0)).alias("fa1"),
     ).first()
     assert math.isclose(r.fa, 0.79902, abs_tol=1e-5) and r.fa0 == 0 and r.fa1 == 0
-    assert math.isclose((1.7e-3 + 0.3e-3 + 0.3e-3) / 3, 7.6667e-4, rel_tol=1e-4)
+    fit = spark.createDataFrame([("s", 0, 0, 0, 1.7e-3, 0.3e-3, 0.3e-3)], "subject string, x int, y int, z int, l1 double, l2 double, l3 double")
+    assert math.isclose(fa_md_of(fit).first().md, 7.6667e-4, rel_tol=1e-4)
 
 
 @settings(max_examples=30, deadline=None)

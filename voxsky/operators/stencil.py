@@ -1,184 +1,98 @@
-"""Neighbourhood operators on 3-D cell tables: tiles with halos.
+"""Neighbourhood operators on volumes held as dense tiles.
 
-:func:`map_overlap` cuts every volume into cubic tiles, sends each cell to
-every tile whose halo-extended box needs it (including its mirror images
-beyond the grid edge), and runs a NumPy kernel once per tile in
-``applyInArrow``.  A group holds ``(tile + 2 * radius)^3`` values whatever
-the size of the data set, so memory per task is fixed by the tile size.
-The halo assignment is pure Column arithmetic (``sequence`` / ``explode``),
-evaluated in the JVM.
+:func:`map_overlap` runs a NumPy kernel on every block of a volume together with a
+halo of its neighbours.  Tiles stay dense all the way: each sends a block the slab
+that the block or its halo needs, so what moves is the volume plus its borders.  A
+task holds one block, whatever the size of the volume or the data set.
 
-Boundary modes for positions outside the grid:
+What a block's halo reads beyond the grid:
 
 * ``"symmetric"`` -- mirror with the edge repeated: -1 reads 0, n reads n-1
 * ``"reflect"``   -- mirror without repeating the edge: -1 reads 1, n reads n-2
-* ``"zero"``      -- positions outside the grid read 0
+* ``"outside"``   -- NaN
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-AXES = ("x", "y", "z")
-DIMS = ("nx", "ny", "nz")
-
-
-def _images(p: Column, n: Column, r: int, mode: str) -> Column:
-    """Positions in [-r, n-1+r] that read the value stored at grid position p."""
-    if mode == "zero":
-        return F.array(p)
-    cands = []
-    # A grid of one position repeats with every step, so as many periods as the
-    # halo is wide may fall inside it.
-    for m in range(-r - 1, r + 2):
-        if mode == "symmetric":
-            period = n * 2
-            cands += [p + period * m, (-p - 1) + period * m]
-        elif mode == "reflect":
-            period = F.greatest((n - 1) * 2, F.lit(1))
-            cands += [p + period * m, (-p) + period * m]
-        else:
-            raise ValueError(mode)
-    arr = F.array_distinct(F.array(*cands))
-    return F.filter(arr, lambda q: (q >= -r) & (q <= n - 1 + r))
-
-
-def _tiles_of(q: Column, n: Column, r: int, tile: int) -> Column:
-    """Tile indices whose halo-extended box contains position q."""
-    nt = F.ceil(n / tile).cast("int")
-    lo = F.greatest(F.floor((q - r) / tile).cast("int"), F.lit(0))
-    hi = F.least(F.floor((q + r) / tile).cast("int"), nt - 1)
-    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
-
-
-def _axis_pairs_general(p: Column, n: Column, r: int, tile: int, mode: str) -> Column:
-    imgs = _images(p, n, r, mode)
-    return F.flatten(F.transform(imgs, lambda q: F.transform(_tiles_of(q, n, r, tile), lambda t: F.struct(q.alias("q"), t.alias("t")))))
-
-
-def _axis_pairs(p: Column, n: Column, r: int, tile: int, mode: str) -> Column:
-    """(image position, tile) pairs for one axis.
-
-    When the halo is narrower than the grid (one reflection at most) and a
-    tile as wide as two halos, each position has at most three images and
-    each image at most two tiles: a fixed-size array of candidates with
-    nulls for the absent ones, built without lambda functions (which Spark
-    evaluates element by element outside generated code).  Otherwise the general form with
-    higher-order functions is used.
-    """
-    if tile < 2 * r:
-        return _axis_pairs_general(p, n, r, tile, mode)
-    if mode == "zero":
-        cands = [p]
-    elif mode == "symmetric":
-        cands = [p, -p - 1, 2 * n - 1 - p]
-    else:
-        cands = [p, -p, 2 * n - 2 - p]
-    nt = F.ceil(n / tile).cast("int")
-    items = []
-    for k, q in enumerate(cands):
-        ok = (q >= -r) & (q <= n - 1 + r) if k == 0 else (q >= -r) & (q <= n - 1 + r) & (q != p)
-        lo = F.greatest(F.floor((q - r) / tile).cast("int"), F.lit(0))
-        hi = F.least(F.floor((q + r) / tile).cast("int"), nt - 1)
-        items.append(F.when(ok & (lo <= hi), F.struct(q.cast("int").alias("q"), lo.alias("t"))))
-        items.append(F.when(ok & (hi > lo), F.struct(q.cast("int").alias("q"), hi.alias("t"))))
-    # Null entries are dropped after the explode; filtering here would need
-    # an interpreted lambda per element.
-    return F.when(n > r, F.array(*items)).otherwise(_axis_pairs_general(p, n, r, tile, mode))
-
-
-def halo_rows(cells: DataFrame, keys: Sequence[str], value_cols: Sequence[str], r: int, tile: int, mode: str) -> DataFrame:
-    """Cells routed to tiles: ``keys, tx, ty, tz, qx, qy, qz, values...``.
-
-    ``cells`` must carry nx, ny, nz.  Besides the data rows, one marker row
-    per tile (null q) guarantees every tile of the grid forms a group even
-    when no cell falls in it.
-    """
-    e = cells.select(
-        *keys, *DIMS, *value_cols,
-        *[_axis_pairs(F.col(a), F.col(d), r, tile, mode).alias(f"_{a}") for a, d in zip(AXES, DIMS)],
-    )
-    for a in AXES:
-        e = e.withColumn(f"_{a}", F.explode(f"_{a}")).where(F.col(f"_{a}").isNotNull())
-    data = e.select(
-        *keys, *DIMS,
-        *[F.col(f"_{a}.t").alias(f"t{a}") for a in AXES],
-        *[F.col(f"_{a}.q").alias(f"q{a}") for a in AXES],
-        *value_cols,
-    )
-    grid = cells.select(*keys, *DIMS).distinct()
-    for a, d in zip(AXES, DIMS):
-        grid = grid.withColumn(f"t{a}", F.explode(F.sequence(F.lit(0), F.ceil(F.col(d) / tile).cast("int") - 1)))
-    markers = grid.select(
-        *keys, *DIMS, *[f"t{a}" for a in AXES],
-        *[F.lit(None).cast("int").alias(f"q{a}") for a in AXES],
-        *[F.lit(None).cast(cells.schema[c].dataType).alias(c) for c in value_cols],
-    )
-    return data.unionByName(markers)
+
+from voxsky.operators.blocks import BLOCK, GRID, ORIGIN, SHAPE, assembled, send_pieces, source_index
+
+Kernel = Callable[[np.ndarray, int, dict], np.ndarray]
 
 
 def map_overlap(
-    cells: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    r: int,
-    tile: int,
-    mode: str,
-    kernel: Callable[[np.ndarray, int, dict], np.ndarray],
-    params: Sequence[str] = (),
-    out_name: str = "out",
+    tiles: DataFrame, keys: Sequence[str], r: int, side: int, mode: str, kernel: Kernel, params: Sequence[str] = (), volumes: DataFrame | None = None,
+    blocks: DataFrame | None = None,
 ) -> DataFrame:
-    """Run ``kernel`` on every tile with a halo of ``r``; returns ``keys, x, y, z, out``.
-
-    ``cells`` holds ``keys, x, y, z, value, nx, ny, nz`` and optional
-    per-group scalar ``params`` columns (constant within ``keys``).  Absent
-    cells read 0.  ``kernel(block, r, params)`` receives the padded block
-    (core + 2r on each axis, float64) and returns the core-shaped result.
-    Output covers every grid voxel.
+    """Run ``kernel`` on cubes of ``side`` voxels with a halo of ``r``; returns dense tiles of float64.
+
+    ``tiles`` has the ``keys`` of a volume, its grid (``nx ny nz``), tile columns and
+    optional ``params``, numbers that are constant within a volume.  Voxels that no tile
+    covers, and NaNs, read 0.  ``kernel(block, r, params)`` gets the block with its halo
+    as float64 and returns the block's own part, or null to leave it out.  ``volumes``
+    (keys, grid and params) names volumes of which every block counts; without it, blocks
+    that have no value in reach are left out.  ``blocks`` (some of the keys and ``bx by bz``)
+    names the only ones to compute.
     """
-    rows = halo_rows(cells.select(*keys, *AXES, *DIMS, value, *params), keys, [value, *params], r, tile, mode)
-    key_fields = [cells.schema[k] for k in keys]
-    out_schema = T.StructType(
-        key_fields + [T.StructField(a, T.IntegerType(), False) for a in AXES] + [T.StructField(out_name, T.DoubleType(), True)]
-    )
-    key_names = list(keys)
-
-    def fn(table: pa.Table) -> pa.Table:
-        d = {c: table.column(c).to_numpy(zero_copy_only=False) for c in table.column_names}
-        n = [int(d[k][0]) for k in DIMS]
-        t = [int(d[f"t{a}"][0]) for a in AXES]
-        lo = [t[i] * tile for i in range(3)]
-        hi = [min(lo[i] + tile, n[i]) for i in range(3)]
-        core = [hi[i] - lo[i] for i in range(3)]
-        block = np.zeros([c + 2 * r for c in core], dtype=np.float64)
-        q = [d[f"q{a}"] for a in AXES]
-        present = ~np.isnan(q[0].astype(np.float64))
-        prm = {}
-        for p in params:
-            vals = d[p][present] if present.any() else np.array([])
-            prm[p] = float(vals[0]) if len(vals) else float("nan")
-        if present.any():
-            idx = [q[i][present].astype(np.int64) - (lo[i] - r) for i in range(3)]
-            inb = np.ones(len(idx[0]), dtype=bool)
-            for i in range(3):
-                inb &= (idx[i] >= 0) & (idx[i] < block.shape[i])
-            vals = d[value][present].astype(np.float64)
-            block[idx[0][inb], idx[1][inb], idx[2][inb]] = vals[inb]
-        out = kernel(block, r, prm)
-        gx, gy, gz = np.meshgrid(*[np.arange(lo[i], hi[i], dtype=np.int32) for i in range(3)], indexing="ij")
-        m = gx.size
-        cols = [pa.array(np.repeat(table.column(k).to_pylist()[:1], m), type=table.schema.field(k).type) for k in key_names]
-        cols += [pa.array(gx.ravel()), pa.array(gy.ravel()), pa.array(gz.ravel()), pa.array(out.ravel().astype(np.float64))]
-        return pa.Table.from_arrays(cols, names=key_names + list(AXES) + [out_name])
-
-    return rows.groupBy(*keys, "tx", "ty", "tz").applyInArrow(fn, out_schema)
+    kept = [*keys, *GRID, *params]
+    sparse = volumes is None
+    pieces = send_pieces(tiles, kept, side, r, mode)
+    if volumes is not None:
+        every = volumes.select(*kept)
+        for block, n in zip(BLOCK, GRID, strict=True):
+            every = every.withColumn(block, F.explode(F.sequence(F.lit(0), F.col(n) - 1, F.lit(side))))
+        pieces = pieces.unionByName(every, allowMissingColumns=True)
+    if blocks is not None:
+        pieces = pieces.join(blocks, blocks.columns, "left_semi")
+
+    def nothing(group: pa.Table) -> pa.Table:
+        return group.slice(0, 0).select([*keys, *GRID, *ORIGIN, *SHAPE, "values"])
+
+    def run(group: pa.Table) -> pa.Table:
+        first = group.select([*kept, *BLOCK]).slice(0, 1).to_pylist()[0]
+        grid, origin = [first[n] for n in GRID], [first[b] for b in BLOCK]
+        core = [min(side, n - o) for n, o in zip(grid, origin, strict=True)]
+        source, low = assembled(group, grid, origin, side, r, mode)
+        if sparse and np.isnan(source).all():
+            return nothing(group)
+        at = [source_index(np.arange(o - r, o + c + r), n, mode) for o, c, n in zip(origin, core, grid, strict=True)]
+        block = np.nan_to_num(source)[np.ix_(*(np.maximum(i - a, 0) for i, a in zip(at, low, strict=True)))]
+        if mode == "outside":
+            for axis, i in enumerate(at):
+                block[(slice(None),) * axis + (i < 0,)] = np.nan
+        result = kernel(block, r, {p: first[p] for p in params})
+        if result is None:
+            return nothing(group)
+        row = {k: group.column(k).slice(0, 1) for k in (*keys, *GRID)}
+        row |= {c: pa.array([int(v)], pa.int32()) for c, v in zip(ORIGIN + SHAPE, (*origin, *core), strict=True)}
+        return pa.table(row | {"values": pa.array([result.astype("<f8").tobytes()], pa.binary())})
+
+    named = ", ".join(f"{k} {tiles.schema[k].dataType.simpleString()}" for k in keys)
+    schema = f"{named}, {', '.join(f'{c} int' for c in (*GRID, *ORIGIN, *SHAPE))}, values binary"
+    return pieces.groupBy(*keys, *BLOCK).applyInArrow(run, schema)
+
+
+def summarize_tiles(tiles: DataFrame, keep: Sequence[str], schema: str, summary: Callable[..., dict[str, np.ndarray]]) -> DataFrame:
+    """A few rows for each float64 tile: ``keep`` beside the columns that ``summary(values, *keep)`` returns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, values in enumerate(batch.column(len(keep))):
+                kept = [batch.column(k)[row] for k in range(len(keep))]
+                found = summary(np.frombuffer(values.as_buffer(), "<f8"), *(k.as_py() for k in kept))
+                n = len(next(iter(found.values())))
+                same = [pa.repeat(k, n) for k in kept]
+                yield pa.RecordBatch.from_arrays([*same, *map(pa.array, found.values())], [*keep, *found])
+
+    named = ", ".join(f"{k} {tiles.schema[k].dataType.simpleString()}" for k in keep)
+    return tiles.select(*keep, "values").mapInArrow(run, f"{named}, {schema}")
 
 
 # --------------------------------------------------------------------------
@@ -200,6 +114,26 @@ def median_kernel(block: np.ndarray, r: int, params: dict) -> np.ndarray:
     return out
 
 
+def _faces(block: np.ndarray) -> list[np.ndarray]:
+    """The six face neighbours of every inner voxel of a block with a halo of 1."""
+    inner = slice(1, -1)
+    return [block[tuple(at if a == axis else inner for a in range(3))] for axis in range(3) for at in (slice(None, -2), slice(2, None))]
+
+
+def noise_kernel(block: np.ndarray, r: int, params: dict) -> np.ndarray:
+    """Difference of every voxel to the mean of its six face neighbours, those outside the grid being 0."""
+    block = np.nan_to_num(block)
+    return block[1:-1, 1:-1, 1:-1] - sum(_faces(block)) / 6
+
+
+def dilated_kernel(block: np.ndarray, r: int, params: dict) -> np.ndarray | None:
+    """2 where a voxel exceeds ``threshold``, 1 where only a face neighbour does, else 0; null if all are 0."""
+    core = block > params["threshold"]
+    grown = np.logical_or.reduce(_faces(core))
+    core = core[1:-1, 1:-1, 1:-1]
+    return np.where(core, 2.0, np.where(grown, 1.0, 0.0)) if (core | grown).any() else None
+
+
 def _box_sum(a: np.ndarray, side: int) -> np.ndarray:
     """Sum over every cube of ``side`` (valid region), as three separable passes."""
     for axis in range(3):
@@ -214,19 +148,18 @@ def _box_sum(a: np.ndarray, side: int) -> np.ndarray:
     return a
 
 
-def nlmeans_kernel(block: np.ndarray, r: int, params: dict, patch: int = 1, search: int = 4, bias: str = "sigma2") -> np.ndarray:
+def nlmeans_kernel(block: np.ndarray, r: int, params: dict, patch: int = 1, search: int = 4) -> np.ndarray:
     """Non-local means with Rician bias correction for one padded block.
 
     For core voxel i and offset j in [-search, search]^3: d is the mean over
     the (2 patch + 1)^3 patch of squared differences, w = exp(-d / (sqrt(2)
-    sigma^2)), and the result is sqrt(max(sum(w v_j^2) / sum(w) - bias, 0))
-    with bias 2 sigma^2 (or 2 sigma when ``bias='sigma'``).  sigma = 0
-    returns the input.
+    sigma^2)), and the result is sqrt(max(sum(w v_j^2) / sum(w) - 2 sigma^2, 0)).
+    sigma = 0 returns the input.
     """
-    sigma = params.get("sigma", float("nan"))
+    sigma = params.get("sigma")
     core = [s - 2 * r for s in block.shape]
     centre = block[r:r + core[0], r:r + core[1], r:r + core[2]]
-    if not np.isfinite(sigma) or sigma == 0:
+    if sigma is None or not np.isfinite(sigma) or sigma == 0:
         return centre.copy()
     h = np.sqrt(2.0) * sigma * sigma
     ps = 2 * patch + 1
@@ -243,7 +176,6 @@ def nlmeans_kernel(block: np.ndarray, r: int, params: dict, patch: int = 1, sear
                 vj = block[r + dx:r + dx + core[0], r + dy:r + dy + core[1], r + dz:r + dz + core[2]]
                 sw += w
                 swv += w * vj * vj
-    b = 2 * sigma * sigma if bias == "sigma2" else 2 * sigma
     with np.errstate(invalid="ignore", divide="ignore"):
-        est = np.where(sw > 0, swv / sw - b, 0.0)
+        est = np.where(sw > 0, swv / sw - 2 * sigma * sigma, 0.0)
     return np.sqrt(np.maximum(est, 0.0))

@@ -9,6 +9,7 @@ report them separately.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,6 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Cells decoded before they are handed on.
+MAX_CELLS = 500_000
+
 _NP = {"f4": np.dtype("<f4"), "i4": np.dtype("<i4"), "f8": np.dtype("<f8")}
 _SPARK = {"f4": T.FloatType(), "i4": T.IntegerType(), "f8": T.DoubleType()}
 _ARROW = {"f4": pa.float32(), "i4": pa.int32(), "f8": pa.float64()}
@@ -46,72 +50,44 @@ def tiles_to_cells(
     )
     ndim = len(shape)
 
+    def cells(batch: pa.RecordBatch, rows: list[int], tiles: list[tuple[list[int], list[int], dict[str, np.ndarray]]]) -> pa.RecordBatch:
+        sizes, places = [], [[] for _ in range(ndim)]
+        arrays: dict[str, list[np.ndarray]] = {p: [] for p in planes}
+        for org, dims, values in tiles:
+            idx = np.arange(math.prod(dims))
+            if drop_nan is not None:
+                idx = idx[~np.isnan(values[drop_nan])]
+            sizes.append(len(idx))
+            for axis, at in enumerate(np.unravel_index(idx, dims)):
+                places[axis].append((at + org[axis]).astype(np.int32))
+            for p in planes:
+                arrays[p].append(values[p][idx])
+        owner = pa.array(np.repeat(rows, sizes))
+        out = [batch.column(batch.schema.get_field_index(k)).take(owner) for k in keys]
+        out += [pa.array(np.concatenate(p)) for p in places]
+        out += [pa.array(np.concatenate(arrays[p]), type=_ARROW[code]) for p, code in planes.items()]
+        return pa.RecordBatch.from_arrays(out, names=[*keys, *coords, *planes])
+
     def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cols = batch.to_pydict()
-            n = batch.num_rows
-            out_keys = {k: [] for k in keys}
-            out_coords = [[] for _ in range(ndim)]
-            out_planes = {p: [] for p in planes}
-            for r in range(n):
-                dims = [cols[s][r] for s in shape]
-                org = [cols[o][r] for o in origin]
-                if any(d is None or d <= 0 for d in dims) or any(o is None for o in org):
+            boxes = [batch.column(batch.schema.get_field_index(c)).to_pylist() for c in (*origin, *shape)]
+            blobs = {p: batch.column(batch.schema.get_field_index(p)) for p in planes}
+            rows, tiles, held = [], [], 0
+            for row, box in enumerate(zip(*boxes, strict=True)):
+                org, dims = list(box[:ndim]), list(box[ndim:])
+                if None in box or min(dims) <= 0:
                     continue
-                size = int(np.prod(dims))
-                arrays = {}
-                ok = True
-                for p, code in planes.items():
-                    blob = cols[p][r]
-                    if blob is None or len(blob) != size * _NP[code].itemsize:
-                        ok = False
-                        break
-                    arrays[p] = np.frombuffer(blob, dtype=_NP[code])
-                if not ok:
+                size = math.prod(dims)
+                raw = {p: blobs[p][row].as_buffer() for p in planes}
+                if any(raw[p] is None or raw[p].size != size * _NP[code].itemsize for p, code in planes.items()):
                     continue
-                idx = np.arange(size, dtype=np.int64)
-                keep = None
-                if drop_nan is not None:
-                    keep = ~np.isnan(arrays[drop_nan])
-                    idx = idx[keep]
-                rem = idx
-                axis_coords = []
-                for a in range(ndim - 1, -1, -1):
-                    axis_coords.append(rem % dims[a] + org[a])
-                    rem = rem // dims[a]
-                axis_coords.reverse()
-                m = len(idx)
-                for k in keys:
-                    out_keys[k].append([cols[k][r]] * m)
-                for a in range(ndim):
-                    out_coords[a].append(axis_coords[a].astype(np.int32))
-                for p in planes:
-                    arr = arrays[p] if keep is None else arrays[p][keep]
-                    out_planes[p].append(arr)
-            if not out_coords[0]:
-                continue
-            arrays_out = []
-            for k, f in zip(keys, key_fields):
-                flat = [v for chunk in out_keys[k] for v in chunk]
-                arrays_out.append(pa.array(flat, type=_arrow_type(f.dataType)))
-            for a in range(ndim):
-                arrays_out.append(pa.array(np.concatenate(out_coords[a]), type=pa.int32()))
-            for p, code in planes.items():
-                arrays_out.append(pa.array(np.concatenate(out_planes[p]), type=_ARROW[code]))
-            yield pa.RecordBatch.from_arrays(arrays_out, names=list(keys) + list(coords) + list(planes))
+                rows.append(row)
+                tiles.append((org, dims, {p: np.frombuffer(raw[p], _NP[code]) for p, code in planes.items()}))
+                held += size
+                if held >= MAX_CELLS:
+                    yield cells(batch, rows, tiles)
+                    rows, tiles, held = [], [], 0
+            if rows:
+                yield cells(batch, rows, tiles)
 
     return df.select(*keys, *origin, *shape, *planes.keys()).mapInArrow(fn, out_schema)
-
-
-def _arrow_type(dt: T.DataType) -> pa.DataType:
-    if isinstance(dt, T.StringType):
-        return pa.string()
-    if isinstance(dt, T.IntegerType):
-        return pa.int32()
-    if isinstance(dt, T.LongType):
-        return pa.int64()
-    if isinstance(dt, T.DoubleType):
-        return pa.float64()
-    if isinstance(dt, T.FloatType):
-        return pa.float32()
-    raise TypeError(f"unsupported key type {dt}")

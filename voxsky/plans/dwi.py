@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from voxsky.functions.scalar import c_format
 from voxsky.operators.tiles import tiles_to_cells
 from voxsky.operators.upsert import latest_by, upsert_snapshot
-from voxsky.plans.stages import write_new_partitions
+from voxsky.plans.stages import SubjectStages
 from voxsky.sources.tables import read_table
 
 VOXEL = ["subject", "x", "y", "z"]
@@ -113,22 +113,38 @@ def _overlapping_tiles(valid: DataFrame) -> DataFrame:
     return hit.select(*TILE_KEY).distinct()
 
 
-def valid_tiles(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct valid tiles, clustered by (subject, vol), overlapping tiles removed."""
-    classified = classify_tiles(read_table(spark, root, "dwi_tiles"), current_headers(spark, root))
-    ok = classified.where(F.col("reason").isNull()).drop("reason").repartition("subject", "vol")
-    distinct = ok.dropDuplicates(TILE_KEY)
-    bad = _overlapping_tiles(distinct.drop("values"))
-    return distinct.join(bad, TILE_KEY, "left_anti")
+def _distinct_tiles(classified: DataFrame) -> DataFrame:
+    """Tiles without identical repeats, clustered by (subject, vol); tiles that differ in shape or content stay apart."""
+    rows = classified.repartition("subject", "vol").withColumn("_content", F.md5("values"))
+    return rows.dropDuplicates([*TILE_KEY, "sx", "sy", "sz", "_content"]).drop("_content")
+
+
+def valid_tiles_of(tiles: DataFrame, headers: DataFrame) -> DataFrame:
+    """Distinct valid tiles, clustered by (subject, vol); tiles that share a voxel are all left out."""
+    distinct = _distinct_tiles(classify_tiles(tiles, headers).where(F.col("reason").isNull()).drop("reason"))
+    return distinct.join(_overlapping_tiles(distinct.drop("values")), TILE_KEY, "left_anti")
+
+
+def valid_tiles(spark: SparkSession, root: str, only: DataFrame | None = None) -> DataFrame:
+    """Valid tiles of the diffusion table, or only those of the subjects, or subjects and volumes, in ``only``."""
+    tiles = read_table(spark, root, "dwi_tiles")
+    if only is not None:
+        tiles = tiles.join(only, only.columns, "left_semi")
+    return valid_tiles_of(tiles, current_headers(spark, root))
+
+
+def grid_tiles(spark: SparkSession, root: str, only: DataFrame | None = None) -> DataFrame:
+    """Valid tiles with the grid and number of volumes of their subject."""
+    grid = grids(spark, root).select("subject", "nx", "ny", "nz", "n_vols")
+    return valid_tiles(spark, root, only).join(grid, "subject")
 
 
 def tile_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Distinct rejected tiles with their reason (null, truncated, out_of_bounds, no_header, overlap)."""
-    classified = classify_tiles(read_table(spark, root, "dwi_tiles"), current_headers(spark, root))
-    bad = classified.where(F.col("reason").isNotNull()).select(*TILE_KEY, "reason").distinct()
-    ok = classified.where(F.col("reason").isNull()).drop("reason").dropDuplicates(TILE_KEY)
-    overlap = _overlapping_tiles(ok.drop("values")).withColumn("reason", F.lit("overlap"))
-    return bad.unionByName(overlap)
+    tiles = _distinct_tiles(classify_tiles(read_table(spark, root, "dwi_tiles"), current_headers(spark, root)))
+    valid = tiles.where(F.col("reason").isNull())
+    overlap = valid.join(_overlapping_tiles(valid.drop("values")), TILE_KEY, "left_semi").withColumn("reason", F.lit("overlap"))
+    return tiles.where(F.col("reason").isNotNull()).select(*TILE_KEY, "reason").unionByName(overlap.select(*TILE_KEY, "reason"))
 
 
 def clean_cells_of_tiles(tiles: DataFrame) -> DataFrame:
@@ -147,12 +163,12 @@ def dwi_tile_ingest(spark: SparkSession, root: str) -> DataFrame:
     return clean_cells(spark, root)
 
 
-def write_clean_cells(spark: SparkSession, root: str, out: str) -> list[str]:
-    """Write clean cells partitioned by subject, skipping subjects already written.
-
-    Returns the subjects written by this run (see :mod:`voxsky.plans.stages`).
-    """
-    return write_new_partitions(clean_cells(spark, root), out, "subject")
+def write_clean_cells(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write clean cells by subject below ``out``, but for subjects that are already complete there, and read all of them."""
+    stages = SubjectStages(spark, out, {"cells": "vol int, x int, y int, z int, value float"})
+    subjects = read_table(spark, root, "dwi_tiles").select("subject").where("subject is not null").distinct()
+    stages.run("cells", sorted(r.subject for r in subjects.collect()), lambda only: clean_cells_of_tiles(valid_tiles(spark, root, only)))
+    return stages.read("cells")
 
 
 # --------------------------------------------------------------------------

@@ -1,8 +1,9 @@
 """Diffusion-MRI masking and denoising: mean b0, median filter, Otsu
 threshold, brain mask, noise level and non-local means.
 
-Whole-volume quantities (sigma, the Otsu threshold) are small aggregates
-computed first and joined back; neighbourhood filters run per tile with a
+Volumes stay dense tiles from the scanner's tiles to the last step, which gives one
+row a voxel.  Whole-volume quantities (sigma, the Otsu threshold) are small
+aggregates joined back to the tiles; neighbourhood filters run per tile with a
 halo (:mod:`voxsky.operators.stencil`), so no task ever holds a full volume.
 """
 
@@ -10,67 +11,76 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voxsky.operators.stencil import map_overlap, median_kernel, nlmeans_kernel
-from voxsky.plans.dwi import VOXEL, clean_cells, gradient_ingest, grids
-from voxsky.plans.stages import materialize
+from voxsky.operators.blocks import BLOCK, GRID, ORIGIN, SHAPE, mean_tiles
+from voxsky.operators.stencil import dilated_kernel, map_overlap, median_kernel, nlmeans_kernel, noise_kernel, summarize_tiles
+from voxsky.operators.tiles import tiles_to_cells
+from voxsky.plans.dwi import VOXEL, clean_cells, gradient_ingest, grid_tiles, grids
+from voxsky.plans.stages import saved
 
-DEFAULT_TILE = 24
+SIDE = 24
 MEDIAN_RADIUS, MEDIAN_PASSES = 4, 2
 OTSU_BINS = 256
 NLM_PATCH, NLM_SEARCH = 1, 4
-FACE_OFFSETS = [(1, 0, 0), (-1, 0, 0), (0, 1, 0), (0, -1, 0), (0, 0, 1), (0, 0, -1)]
 
 
-def mean_b0_of(cells: DataFrame, gtab: DataFrame) -> DataFrame:
-    """Per voxel: mean of its cells in the subject's b0 volumes (absent cells skipped)."""
-    b0 = gtab.where("is_b0").select("subject", "vol")
-    sel = cells.join(b0, ["subject", "vol"], "left_semi")
-    return sel.groupBy(*VOXEL).agg(F.avg(F.col("value").cast("double")).alias("mean_b0"), F.count(F.lit(1)).cast("int").alias("n_b0"))
+def mean_b0_tiles(spark: SparkSession, root: str, gtab: DataFrame) -> DataFrame:
+    """Mean of every voxel over its subject's b0 volumes, as dense tiles.  Only tiles of b0 volumes are read on."""
+    return mean_tiles(grid_tiles(spark, root, gtab.where("is_b0").select("subject", "vol")), ["subject"], SIDE)
 
 
 def dwi_mean_b0(spark: SparkSession, root: str) -> DataFrame:
-    return mean_b0_of(clean_cells(spark, root), gradient_ingest(spark, root))
+    """Per voxel with a value in a b0 volume: the mean of these values and their number."""
+    means = mean_b0_tiles(spark, root, gradient_ingest(spark, root))
+    cells = tiles_to_cells(means, ["subject"], ORIGIN, SHAPE, ["x", "y", "z"], {"values": "f8", "counts": "i4"}, drop_nan="values")
+    return cells.withColumnsRenamed({"values": "mean_b0", "counts": "n_b0"})
 
 
-def median_filtered_of(mean_b0: DataFrame, grid: DataFrame, subjects: DataFrame, tile: int = DEFAULT_TILE,
-                       radius: int = MEDIAN_RADIUS, passes: int = MEDIAN_PASSES) -> DataFrame:
-    """Repeated cube median (edge-repeating mirror) over each subject's whole grid.
+def median_tiles(mean_b0: DataFrame, volumes: DataFrame, radius: int = MEDIAN_RADIUS, passes: int = MEDIAN_PASSES) -> DataFrame:
+    """Repeated cube median (edge-repeating mirror) over the whole grid of every subject in ``volumes``.
 
-    ``subjects`` lists the subjects to filter; voxels without a mean read 0.
+    Voxels without a mean read 0, so subjects without any have a grid of zeros.
     """
-    g = grid.join(subjects, "subject").select("subject", "nx", "ny", "nz")
-    cur = g.join(mean_b0.select(*VOXEL, F.col("mean_b0").alias("v")), "subject", "left")
-    # Subjects with no mean at all still get a grid of zeros (marker rows only).
-    cur = cur.select("subject", "x", "y", "z", "v", "nx", "ny", "nz")
-    out = None
+    out = mean_b0
     for _ in range(passes):
-        out = materialize(map_overlap(cur, ["subject"], "v", radius, tile, "symmetric", median_kernel, out_name="filtered"))
-        cur = out.withColumnRenamed("filtered", "v").join(g, "subject")
+        out = map_overlap(out, ["subject"], radius, SIDE, "symmetric", median_kernel, volumes=volumes)
     return out
 
 
-def dwi_median_filter(spark: SparkSession, root: str) -> DataFrame:
+def filtered_tiles(spark: SparkSession, root: str, subjects: DataFrame | None = None) -> DataFrame:
+    """Twice filtered mean b0 of every subject with gradients, or of those among ``subjects``."""
     gtab = gradient_ingest(spark, root)
-    cells = clean_cells(spark, root)
-    subjects = gtab.select("subject").distinct()
-    return median_filtered_of(mean_b0_of(cells, gtab), grids(spark, root), subjects)
+    if subjects is not None:
+        gtab = gtab.join(subjects, "subject", "left_semi")
+    gtab = saved(gtab.select("subject", "vol", "is_b0"), "b0-volumes")
+    volumes = grids(spark, root).join(gtab.select("subject").distinct(), "subject")
+    return saved(median_tiles(mean_b0_tiles(spark, root, gtab), volumes), "median-tiles")
 
 
-def otsu_of(values: DataFrame, by: str, value: str, bins: int = OTSU_BINS) -> DataFrame:
-    """Otsu threshold per group from a histogram of ``bins`` equal-width bins.
+def dwi_median_filter(spark: SparkSession, root: str) -> DataFrame:
+    """The twice filtered mean b0 of every grid voxel."""
+    return tiles_to_cells(filtered_tiles(spark, root), ["subject"], ORIGIN, SHAPE, ["x", "y", "z"], {"values": "f8"}).withColumnRenamed("values", "filtered")
+
 
-    Only the per-bin counts are shuffled (``bins`` rows per group); the
-    between-class scores come from running sums over bins in a window.
+def otsu_of(tiles: DataFrame, by: str = "subject", bins: int = OTSU_BINS) -> DataFrame:
+    """Otsu threshold per group of dense tiles, from a histogram of ``bins`` equal-width bins.
+
+    Only ranges and per-bin counts leave a tile; the between-class scores come
+    from running sums over bins in a window.
     """
-    v = F.col(value)
-    rng = values.groupBy(by).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
-    j = values.join(rng, by)
-    width = (F.col("_hi") - F.col("_lo")) / bins
-    b = F.least(F.floor((v - F.col("_lo")) / width), F.lit(bins - 1)).cast("int")
-    counts = j.where(F.col("_hi") > F.col("_lo")).groupBy(by, b.alias("bin")).agg(F.count(F.lit(1)).alias("c"))
+    ends = summarize_tiles(tiles, [by], "_lo double, _hi double", lambda v, _: {"_lo": v.min(keepdims=True), "_hi": v.max(keepdims=True)})
+    rng = ends.groupBy(by).agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+
+    def count(v: np.ndarray, _: str, lo: float, hi: float) -> dict[str, np.ndarray]:
+        at = np.minimum(np.floor((v - lo) / ((hi - lo) / bins)), bins - 1).astype(np.int32)
+        found, c = np.unique(at, return_counts=True)
+        return {"bin": found, "c": c}
+
+    uneven = tiles.join(rng, by).where(F.col("_hi") > F.col("_lo"))
+    counts = summarize_tiles(uneven, [by, "_lo", "_hi"], "bin int, c bigint", count).groupBy(by, "bin").agg(F.sum("c").alias("c"))
     allb = rng.where(F.col("_hi") > F.col("_lo")).select(by, "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     h = allb.join(counts, [by, "bin"], "left").withColumn("c", F.coalesce("c", F.lit(0)).cast("double"))
     h = h.withColumn("centre", F.col("_lo") + (F.col("bin") + 0.5) * (F.col("_hi") - F.col("_lo")) / bins)
@@ -91,31 +101,28 @@ def otsu_of(values: DataFrame, by: str, value: str, bins: int = OTSU_BINS) -> Da
 
 
 def dwi_otsu_threshold(spark: SparkSession, root: str) -> DataFrame:
-    return otsu_of(dwi_median_filter(spark, root), "subject", "filtered")
+    return otsu_of(filtered_tiles(spark, root))
 
 
-def dilate_faces(core: DataFrame, grid: DataFrame) -> DataFrame:
-    """Core voxels plus their in-grid face neighbours; ``core`` flags the original voxels."""
-    offs = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"), F.lit(False).alias("self")) for a, b, c in FACE_OFFSETS],
-                   F.struct(F.lit(0).alias("dx"), F.lit(0).alias("dy"), F.lit(0).alias("dz"), F.lit(True).alias("self")))
-    e = core.join(grid.select("subject", "nx", "ny", "nz"), "subject").select(
-        "subject", "x", "y", "z", "nx", "ny", "nz", F.explode(offs).alias("_o")
-    )
-    nx_, ny_, nz_ = F.col("x") + F.col("_o.dx"), F.col("y") + F.col("_o.dy"), F.col("z") + F.col("_o.dz")
-    inside = (nx_ >= 0) & (nx_ < F.col("nx")) & (ny_ >= 0) & (ny_ < F.col("ny")) & (nz_ >= 0) & (nz_ < F.col("nz"))
-    t = e.where(inside).select("subject", nx_.cast("int").alias("x"), ny_.cast("int").alias("y"), nz_.cast("int").alias("z"), F.col("_o.self").alias("s"))
-    return t.groupBy(*VOXEL).agg(F.max("s").alias("core"))
+def mask_tiles_of(filtered: DataFrame, threshold: DataFrame) -> DataFrame:
+    """Brain mask as dense tiles: 2 above the threshold, 1 next to such a voxel; blocks without either have no tile."""
+    return map_overlap(filtered.join(threshold, "subject"), ["subject"], 1, SIDE, "outside", dilated_kernel, ["threshold"])
+
+
+def mask_tiles(spark: SparkSession, root: str, subjects: DataFrame | None = None) -> DataFrame:
+    """The brain mask of every subject with gradients, or of those among ``subjects``, stored once for its several consumers."""
+    filtered = filtered_tiles(spark, root, subjects)
+    return saved(mask_tiles_of(filtered, otsu_of(filtered)), "mask-tiles")
 
 
-def brain_mask_of(filtered: DataFrame, threshold: DataFrame, grid: DataFrame) -> DataFrame:
-    core = filtered.join(threshold, "subject").where(F.col("filtered") > F.col("threshold")).select(*VOXEL)
-    return dilate_faces(core, grid)
+def mask_cells(mask: DataFrame) -> DataFrame:
+    """Mask voxels of mask tiles; ``core`` flags those above the threshold."""
+    cells = tiles_to_cells(mask, ["subject"], ORIGIN, SHAPE, ["x", "y", "z"], {"values": "f8"})
+    return cells.where("values > 0").select(*VOXEL, (F.col("values") == 2).alias("core"))
 
 
 def brain_mask(spark: SparkSession, root: str) -> DataFrame:
-    """The brain mask, computed once per call and materialized for its several consumers."""
-    filt = dwi_median_filter(spark, root)
-    return materialize(brain_mask_of(filt, otsu_of(filt, "subject", "filtered"), grids(spark, root)))
+    return mask_cells(mask_tiles(spark, root))
 
 
 def dwi_brain_mask(spark: SparkSession, root: str) -> DataFrame:
@@ -126,52 +133,43 @@ def write_brain_mask(spark: SparkSession, root: str, out: str) -> None:
     brain_mask(spark, root).write.mode("overwrite").partitionBy("subject").parquet(out)
 
 
-def noise_sigma_of(cells: DataFrame, grid: DataFrame) -> DataFrame:
+def noise_sigma_of(tiles: DataFrame) -> DataFrame:
     """Per volume: sqrt(mean over the grid of 6/7 (v - mean of 6 face neighbours)^2).
 
-    Each cell sends +v to itself and -v/6 to each in-grid face neighbour; the
-    per-voxel sums are exactly v - m6 (absent cells and outside read 0).
-    Cells are partitioned by volume already, so the per-voxel aggregate adds
-    no exchange.
+    ``tiles`` carries the grid; absent cells and those outside it read 0.
     """
-    offs = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"), F.lit(-1.0 / 6.0).alias("f")) for a, b, c in FACE_OFFSETS],
-                   F.struct(F.lit(0).alias("dx"), F.lit(0).alias("dy"), F.lit(0).alias("dz"), F.lit(1.0).alias("f")))
-    g = grid.select("subject", "nx", "ny", "nz")
-    e = cells.join(g, "subject").select("subject", "vol", "x", "y", "z", "value", "nx", "ny", "nz", F.explode(offs).alias("_o"))
-    tx, ty, tz = F.col("x") + F.col("_o.dx"), F.col("y") + F.col("_o.dy"), F.col("z") + F.col("_o.dz")
-    inside = (tx >= 0) & (tx < F.col("nx")) & (ty >= 0) & (ty < F.col("ny")) & (tz >= 0) & (tz < F.col("nz"))
-    contrib = e.where(inside).select("subject", "vol", tx.alias("x"), ty.alias("y"), tz.alias("z"), (F.col("value").cast("double") * F.col("_o.f")).alias("c"))
-    resid = contrib.groupBy("subject", "vol", "x", "y", "z").agg(F.sum("c").alias("r"))
-    ss = resid.groupBy("subject", "vol").agg(F.sum(F.col("r") * F.col("r")).alias("_ss"))
-    j = ss.join(g, "subject")
-    n = F.col("nx").cast("double") * F.col("ny") * F.col("nz")
-    return j.select("subject", "vol", F.sqrt(F.lit(6.0 / 7.0) * F.col("_ss") / n).alias("sigma"))
+    residual = map_overlap(tiles, ["subject", "vol"], 1, SIDE, "outside", noise_kernel)
+    n = (F.col("nx").cast("double") * F.col("ny") * F.col("nz")).alias("n")
+    squares = summarize_tiles(residual.select("subject", "vol", n, "values"), ["subject", "vol", "n"], "ss double", lambda v, *_: {"ss": np.array([v @ v])})
+    return squares.groupBy("subject", "vol").agg(F.sqrt(F.lit(6.0 / 7.0) * F.sum("ss") / F.first("n")).alias("sigma"))
 
 
 def dwi_noise_sigma(spark: SparkSession, root: str) -> DataFrame:
-    return noise_sigma_of(clean_cells(spark, root), grids(spark, root))
+    return noise_sigma_of(grid_tiles(spark, root))
 
 
-def nlmeans_of(cells: DataFrame, sigma: DataFrame, mask: DataFrame, grid: DataFrame, tile: int = DEFAULT_TILE,
-               bias: str = "sigma2") -> DataFrame:
-    """Non-local means of every mask voxel of every volume (reflecting pad of 5)."""
-    r = NLM_PATCH + NLM_SEARCH
-    g = grid.select("subject", "nx", "ny", "nz")
-    masked = mask.select("subject").distinct()
-    inp = cells.join(masked, "subject", "left_semi").join(g, "subject").join(sigma, ["subject", "vol"])
-    inp = inp.select("subject", "vol", "x", "y", "z", F.col("value").cast("double").alias("v"), "nx", "ny", "nz", "sigma")
-    kern = partial(nlmeans_kernel, patch=NLM_PATCH, search=NLM_SEARCH, bias=bias)
-    den = map_overlap(inp, ["subject", "vol"], "v", r, tile, "reflect", kern, params=["sigma"], out_name="value")
-    return den.join(mask.select(*VOXEL), VOXEL, "left_semi").select("subject", "vol", "x", "y", "z", "value")
+def denoised_tiles_of(tiles: DataFrame, sigma: DataFrame, mask: DataFrame) -> DataFrame:
+    """Non-local means of every volume of the masked subjects, as dense tiles of the blocks that hold mask voxels."""
+    blocks = mask.select("subject", *(F.col(o).alias(b) for o, b in zip(ORIGIN, BLOCK, strict=True)))
+    volumes = sigma.join(mask.select("subject", *GRID).distinct(), "subject")
+    kern = partial(nlmeans_kernel, patch=NLM_PATCH, search=NLM_SEARCH)
+    return map_overlap(tiles.join(sigma, ["subject", "vol"]), ["subject", "vol"], NLM_PATCH + NLM_SEARCH, SIDE, "reflect", kern, ["sigma"], volumes, blocks)
+
+
+def masked_values(tiles: DataFrame, mask: DataFrame) -> DataFrame:
+    """Rows ``subject, vol, x, y, z, value`` for the mask voxels of dense volume tiles cut like the mask."""
+    both = tiles.join(mask.select("subject", *ORIGIN, F.col("values").alias("mask")), ["subject", *ORIGIN])
+    cells = tiles_to_cells(both, ["subject", "vol"], ORIGIN, SHAPE, ["x", "y", "z"], {"values": "f8", "mask": "f8"})
+    return cells.where("mask > 0").select("subject", "vol", "x", "y", "z", F.col("values").alias("value"))
 
 
 def denoised(spark: SparkSession, root: str) -> DataFrame:
-    cells = clean_cells(spark, root)
-    g = grids(spark, root)
-    return nlmeans_of(cells, noise_sigma_of(cells, g), brain_mask(spark, root), g)
+    tiles, mask = grid_tiles(spark, root), mask_tiles(spark, root)
+    return masked_values(denoised_tiles_of(tiles, saved(noise_sigma_of(tiles), "noise"), mask), mask)
 
 
 def dwi_nlmeans_denoise(spark: SparkSession, root: str) -> DataFrame:
+    """Every volume denoised by non-local means, at the mask voxels."""
     return denoised(spark, root)
 
 

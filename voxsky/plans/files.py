@@ -142,10 +142,10 @@ def write_subject_maps(maps: DataFrame, headers: DataFrame, out_dir: str) -> Dat
 
 def export_dti_maps_nifti(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write each subject's mask, FA and MD maps (whole grid) as NIfTI; returns the manifest."""
-    from voxsky.plans.dti import end_to_end_of
+    from voxsky.plans.dwi_pipeline import dti_end_to_end
     from voxsky.plans.dwi import current_headers
     from voxsky.plans.stages import materialize
     from voxsky.session import output_root
 
     out = out_dir or output_root(spark, "dti-maps")
-    return materialize(write_subject_maps(end_to_end_of(spark, root), current_headers(spark, root), out))
+    return materialize(write_subject_maps(dti_end_to_end(spark, root), current_headers(spark, root), out))

@@ -1,46 +1,86 @@
-"""Restartable stage outputs.
+"""Stored results: intermediate tables, and stages that a rerun goes on from.
 
-A stage's output is a Parquet folder; it counts as complete when Spark's
-commit marker ``_SUCCESS`` is present.  :func:`stage` reuses a complete
-output instead of recomputing it, and :func:`write_new_partitions` adds only
-the partitions (e.g. subjects) that are not written yet, so a rerun after a
-failure redoes only what is missing.
+Every stage writes its results by subject into a new folder below the output
+folder, and then a record of the subjects that are complete and of that folder.
+Readers follow the records only, so what a broken run has left is never mistaken for
+a result, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxsky.session import output_root
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    fs, p, jvm = _fs(spark, path)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
-
-
-def stage(spark: SparkSession, path: str, build: Callable[[], DataFrame], partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Read the stage at ``path`` if complete, else build it, write it and read it back.
-
-    Reading back cuts the lineage, so later stages start from stored rows.
-    """
-    df = build()
-    if not is_complete(spark, path):
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
-    # With its schema, or partition values like 0000013 would come back as numbers.
-    return spark.read.schema(df.schema).parquet(path)
+RECORD = "subject string, folder string"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+@dataclass
+class SubjectStages:
+    """Stages below the folder ``out``; ``schemas`` has the columns of each beside ``subject``."""
+
+    spark: SparkSession
+    out: str
+    schemas: dict[str, str]
+    failed: dict[str, str] = field(default_factory=dict)
+
+    def records(self, stage: str) -> DataFrame:
+        """Complete subjects of a stage and the folder of each."""
+        path = f"{self.out}/complete/{stage}"
+        return self.spark.read.schema(RECORD).parquet(path) if exists(self.spark, path) else self.spark.createDataFrame([], RECORD)
+
+    def read(self, stage: str, subjects: DataFrame | None = None) -> DataFrame:
+        """Results of the complete subjects of a stage."""
+        # A subject counts once, though two runs at a time may both have written it.
+        records = self.records(stage).groupBy("subject").agg(F.min("folder").alias("folder"))
+        schema = f"subject string, {self.schemas[stage]}"
+        parts = None
+        for (folder,) in records.select("folder").distinct().collect():
+            rows = self.spark.read.schema(schema).parquet(f"{self.out}/{folder}").withColumn("folder", F.lit(folder))
+            parts = rows if parts is None else parts.unionByName(rows)
+        if parts is None:
+            return self.spark.createDataFrame([], schema)
+        found = parts.join(records, ["subject", "folder"], "left_semi").drop("folder")
+        return found if subjects is None else found.join(subjects, "subject", "left_semi")
+
+    def run(self, stage: str, subjects: list[str], build: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Bring a stage up to date for ``subjects``; returns those that are complete.
+
+        ``build`` gets a table of the subjects that the stage lacks.  If it fails, they
+        are run again in halves until the one that fails stands alone; ``failed`` says
+        why, and the others go on.
+        """
+        done = {r.subject for r in self.records(stage).collect()}
+        waiting = [[s for s in subjects if s not in done]]
+        while waiting:
+            batch = waiting.pop()
+            if not batch:
+                continue
+            names = self.spark.createDataFrame([(s,) for s in batch], "subject string")
+            folder = f"{stage}/{uuid.uuid4().hex[:12]}"
+            try:
+                build(names).write.partitionBy("subject").parquet(f"{self.out}/{folder}")
+            except (PySparkException, Py4JJavaError) as e:
+                if len(batch) == 1:
+                    self.failed[batch[0]] = f"{stage}: {str(e).strip().splitlines()[-1][:200]}"
+                else:
+                    waiting += [batch[: len(batch) // 2], batch[len(batch) // 2 :]]
+                continue
+            names.withColumn("folder", F.lit(folder)).coalesce(1).write.mode("append").parquet(f"{self.out}/complete/{stage}")
+            done.update(batch)
+        return [s for s in subjects if s in done]
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -50,30 +90,6 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def written_partitions(spark: SparkSession, path: str, column: str) -> set[str]:
-    """Values of ``column`` that already have a partition folder under ``path``."""
-    fs, p, _ = _fs(spark, path)
-    if not fs.exists(p):
-        return set()
-    prefix = f"{column}="
-    return {st.getPath().getName()[len(prefix):] for st in fs.listStatus(p) if st.isDirectory() and st.getPath().getName().startswith(prefix)}
-
-
-def write_new_partitions(df: DataFrame, path: str, column: str) -> list[str]:
-    """Append the partitions of ``df`` whose ``column`` value is not yet under ``path``.
-
-    Spark commits the whole write at once, so a failed run leaves no partial
-    partition behind and the rerun writes the same set again.
-    """
-    spark = df.sparkSession
-    done = written_partitions(spark, path, column)
-    todo = df.where(~F.col(column).cast("string").isin(list(done))) if done else df
-    values = [r[0] for r in todo.select(F.col(column).cast("string")).distinct().collect()]
-    if values:
-        todo.write.mode("append").partitionBy(column).parquet(path)
-    return sorted(values)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several consumers.
 
