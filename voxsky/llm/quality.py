@@ -26,6 +26,9 @@ FORMS = 4096
 KINDS = 64
 PAIRS = KINDS * KINDS * 2
 WIDTH = 96
+# Bytes of text that are split into words together, and counts that a task holds.
+BATCH = 4 << 20
+HELD = 1_000_000
 
 _INDEX = np.random.default_rng(11).choice([-1.0, 0.0, 1.0], (PAIRS, WIDTH), p=[0.1, 0.8, 0.1]).astype(np.float32)
 _CLASS = re.compile(r"([a-zß-öø-ÿ]+)|([^\W\d_]+)|(\d+)|([.,;:'\"()-]+)|([!?]+)|(.)")
@@ -78,7 +81,14 @@ def _company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word form stands in each kind of pair, summed over a task."""
     numbers = _Forms()
     found: dict[int, int] = {}
-    for batch in small_batches(batches):
+
+    def so_far() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], ["key", "n"])
+
+    for batch in small_batches(batches, BATCH):
+        if len(found) > HELD:  # Spark adds up what is given out in parts
+            yield so_far()
+            found.clear()
         keys = []
         for text in batch.column(0).fill_null("").to_pylist():
             words = split_words(text)
@@ -89,7 +99,7 @@ def _company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values, counts = np.unique(np.concatenate(keys), return_counts=True)
             for value, count in zip(values.tolist(), counts.tolist(), strict=True):
                 found[value] = found.get(value, 0) + count
-    yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], ["key", "n"])
+    yield so_far()
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
@@ -214,7 +224,7 @@ def score_quality(docs: DataFrame, training: DataFrame, labels: DataFrame, sampl
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = _Forms()
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BATCH):
             rows = [_document_vector(t, numbers, vectors).tobytes() for t in batch.column(1).fill_null("").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["label", "x"])
 
@@ -228,7 +238,7 @@ def score_quality(docs: DataFrame, training: DataFrame, labels: DataFrame, sampl
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = _Forms()
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BATCH):
             texts = batch.column(1).fill_null("").to_pylist()
             x = np.array([_document_vector(t, numbers, vectors) for t in texts]).reshape(-1, width)
             result = net.probability(x) if net else np.full(len(texts), fixed)
