@@ -26,7 +26,7 @@ def current_meta(root: str) -> pd.DataFrame:
 def exposure_status(root: str) -> dict:
     """(visit, ccd) -> (status, n_good) by the validation rules."""
     tiles = table(root, "exposure_tiles")
-    tiles = tiles.drop_duplicates(subset=["visit", "ccd", "y0", "x0"])
+    tiles = tiles.drop_duplicates()
     meta = current_meta(root).set_index(["visit", "ccd"])
     out = {}
     keys = set(map(tuple, tiles[["visit", "ccd"]].drop_duplicates().values)) | set(meta.index)
@@ -71,7 +71,7 @@ def exposure_status(root: str) -> dict:
 def exposure_pixels(root: str) -> pd.DataFrame:
     """Pixels of the 'ok' exposures: visit, ccd, x, y, image, mask, variance."""
     st = exposure_status(root)
-    tiles = table(root, "exposure_tiles").drop_duplicates(subset=["visit", "ccd", "y0", "x0"])
+    tiles = table(root, "exposure_tiles").drop_duplicates()
     rows = []
     for r in tiles.itertuples():
         if st.get((r.visit, r.ccd), ("",))[0] != "ok":
@@ -93,7 +93,7 @@ def current_headers(root: str) -> pd.DataFrame:
 def dwi_volumes(root: str) -> dict:
     """subject -> float array [vol, x, y, z] of clean cells (NaN where absent)."""
     h = current_headers(root)
-    tiles = table(root, "dwi_tiles").drop_duplicates(subset=["subject", "vol", "x0", "y0", "z0"])
+    tiles = table(root, "dwi_tiles").drop_duplicates()
     out = {}
     for r in tiles.itertuples():
         if r.subject not in h.index:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ import pytest
 import numpy_ref as ref
 from voxsky.functions.scalar import c_format
 from voxsky.plans import exposures
+from voxsky.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="module", params=["sf01", "odd"])
@@ -72,3 +74,13 @@ def test_export_flux_csv_lines(spark, sf01):
     one = spark.createDataFrame([([0.0625, float("nan"), 1.5],), ([257.625],)], "v array<double>")
     assert [r[0] for r in one.select(c_format("v", "%.3f")).collect()] == ["0.062,nan,1.500", "257.625"]
     assert one.select(c_format("v", "%1.4e")).collect()[1][0] == "2.5762e+02"
+
+
+def test_contradicting_tiles_make_an_exposure_incomplete(spark):
+    plane = lambda value: bytearray(np.full(32 * 64, value, "<f4").tobytes())
+    tile = lambda ccd, value: ("v", ccd, 0, 0, 32, 64, plane(value), plane(0), plane(1))
+    tiles = spark.createDataFrame([tile(1, 5), tile(1, 5), tile(2, 5), tile(2, 6)], SCHEMAS["exposure_tiles"])
+    now = datetime(2025, 1, 1)
+    meta = spark.createDataFrame([("v", ccd, "r", now, *[1.0] * 12, now) for ccd in (1, 2)], SCHEMAS["exposure_meta"])
+    found = {r.ccd: (r.status, r.n_good) for r in exposures.exposure_ingest_of(tiles, meta).collect()}
+    assert found == {1: ("ok", 32 * 64), 2: ("incomplete", None)}

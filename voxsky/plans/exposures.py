@@ -51,14 +51,17 @@ def merge_meta_delivery(spark: SparkSession, delivery: DataFrame, table: str) ->
 
 
 def tile_summary(tiles: DataFrame) -> DataFrame:
-    """One row per distinct tile key with its box and whether its planes are readable."""
+    """One row per distinct tile with its box and whether its planes are readable.
+
+    Identical deliveries count once.  Tiles with one origin but other contents stay
+    apart, so their CCD is not covered exactly once.
+    """
     size = F.col("h") * F.col("w") * 4
     readable = F.lit(True)
     for p in ("image", "mask", "variance"):
         readable = readable & F.col(p).isNotNull() & (F.length(p) == size)
-    s = tiles.select(*TILE_KEY, "h", "w", F.coalesce(readable, F.lit(False)).alias("readable"))
-    # Equal keys are delivered copies; keep one summary (min makes it deterministic).
-    return s.groupBy(*TILE_KEY).agg(F.min("h").alias("h"), F.min("w").alias("w"), F.min("readable").alias("readable"))
+    content = F.xxhash64("image", "mask", "variance").alias("content")
+    return tiles.select(*TILE_KEY, "h", "w", F.coalesce(readable, F.lit(False)).alias("readable"), content).distinct()
 
 
 def tile_coverage(summary: DataFrame) -> DataFrame:
