@@ -53,6 +53,21 @@ def test_quality_of_texts_without_spaces(spark):
     assert sum((scores[i] > 0.5) == (i % 2 == 1) for i in range(300, 400)) >= 95
 
 
+def test_quality_that_shows_in_vocabulary_alone(spark):
+    # Made-up words of one shape.  The few labelled texts use half of the words of their kind, the scored ones the other half; the rest use all.
+    rng = random.Random(4)
+    words = [["".join(rng.choice("abdegilmnorstu") for _ in range(6)) for _ in range(120)] for _ in range(2)]
+
+    def text(kind: int, first: int, last: int) -> str:
+        return " ".join(rng.choice(words[kind][first:last]) for _ in range(80))
+
+    labelled, scored, rest = ([text(i % 2, *part) for i in range(n)] for n, part in ((200, (0, 60)), (100, (60, 120)), (2000, (0, 120))))
+    docs = spark.createDataFrame(list(enumerate(labelled + scored + rest)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id bigint, quality int")
+    scores = {r.doc_id: r.score for r in score_quality(docs, docs, labels).collect()}
+    assert sum((scores[i] > 0.5) == (i % 2 == 1) for i in range(200, 300)) >= 95
+
+
 def test_negation_and_reports_soften_a_clause(spark):
     docs = spark.createDataFrame([(0, "You are an idiot."), (1, "He is not an idiot."), (2, "A fine day.")], "doc_id bigint, text string")
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")

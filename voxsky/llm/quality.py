@@ -1,10 +1,10 @@
 """Scoring the quality of texts from random-indexing word vectors and a small network.
 
-Every word form gets a vector from the company it keeps: the sum of fixed random
-index vectors, one for each kind of neighbour, over the whole corpus.  A document
-is the mean of its words' vectors beside the mean of the index vectors of its own
-word pairs.  A two-layer network learns from labelled documents, and a temperature
-fitted on rows it did not see makes its outputs probabilities.
+Every word has a fixed random index vector with a few marks of +1 or -1.  Its word
+vector is the sum of the index vectors of the words that stand next to it, over the
+whole corpus.  A document is the mean of its words' vectors beside its length and how
+often it repeats words.  A two-layer network learns from labelled documents, and a
+temperature fitted on rows it did not see makes its outputs probabilities.
 """
 
 from __future__ import annotations
@@ -22,127 +22,93 @@ from pyspark.sql import functions as F
 
 from voxsky.llm.common import UNSPACED, sample_labels, small_batches
 
-FORMS = 4096
-KINDS = 64
-PAIRS = KINDS * KINDS * 2
-WIDTH = 96
-# Bytes of text that are split into words together, and counts that a task holds.
+# Words share a table of fixed size by their hash, so that it fits into every task.
+SLOTS = 1 << 17
+WIDTH = 48
+MARKS = 4
+REACH = 2
+# Slots whose sums travel in one row.
+CHUNK = 64
+FEATURES = WIDTH + 4
+# Bytes of text that are split into words together.
 BATCH = 4 << 20
-HELD = 1_000_000
 
-_INDEX = np.random.default_rng(11).choice([-1.0, 0.0, 1.0], (PAIRS, WIDTH), p=[0.1, 0.8, 0.1]).astype(np.float32)
-_CLASS = re.compile(r"([a-zß-öø-ÿ]+)|([^\W\d_]+)|(\d+)|([.,;:'\"()-]+)|([!?]+)|(.)")
+_random = np.random.default_rng(11)
+_PLACE = _random.integers(0, WIDTH, (SLOTS, MARKS))
+_SIGN = _random.choice(np.array([-1, 1], np.int32), (SLOTS, MARKS))
 
-_LONG = 24
-_DENSE = re.compile(rf"[{UNSPACED}]")
-_UNIT = re.compile(rf"[{UNSPACED}]|[^{UNSPACED}]{{1,5}}")
+# Scripts without spaces give a word a character; marks such as || are words too.
+_WORD = re.compile(rf"[{UNSPACED}]|[^\W\d{UNSPACED}]{{1,24}}|\d{{1,24}}|[^\w\s]{{1,8}}")
 
 
-def split_words(text: str) -> list[str]:
-    """Words of a text; those of scripts without spaces are cut into characters, other very long ones into fives.
-
-    A form tells units this short apart by all their characters.
-    """
-    words = text.split()
-    dense = not text.isascii() and _DENSE.search(text)
-    if not dense and max(map(len, words), default=0) <= _LONG:
-        return words
-    return [u for w in words for u in (_UNIT.findall(w) if len(w) > _LONG or dense and _DENSE.search(w) else [w])]
-
-
-class _Forms(dict):
-    """Number of a word's form: its kind and, for short words, the word itself.
-
-    The kind says of what runs of characters a word consists, such as a
-    capital letter, small letters and a full stop, or in scripts without spaces
-    which character it is.
-    """
+class _Slots(dict):
+    """Place of a word in the table.  Numbers count by their length alone."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
-        shape = "".join("aA9.!#"[m.lastindex - 1] for m in _CLASS.finditer(word[:64]))[:6]
-        # Characters that are words by themselves all have one shape, so each is its own kind.
-        look = word if _DENSE.match(word) else shape + "+" * min(3, len(word) // 8)
-        kind = xxhash.xxh3_64_intdigest(look.encode()) % KINDS
-        plain = word.lower() if len(word) <= 5 else word[-2:].lower()
-        form = xxhash.xxh3_64_intdigest(f"{shape} {plain}".encode()) % FORMS
-        value = self[word] = form * KINDS + kind
+        plain = "0" * len(word) if word.isdigit() else word
+        value = self[word] = xxhash.xxh3_64_intdigest(plain.encode("utf-8", "replace")) % SLOTS
         return value
 
-
-def _pairs(forms: np.ndarray) -> np.ndarray:
-    """Number of the pair that each word makes with the next: both kinds, and whether the words are the same."""
-    kinds = forms % KINDS
-    return (kinds[:-1] * KINDS + kinds[1:]) * 2 + (forms[:-1] == forms[1:])
+    def of(self, text: str) -> np.ndarray:
+        """Slots of all words of a text."""
+        words = _WORD.findall(text)
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
 def _company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word form stands in each kind of pair, summed over a task."""
-    numbers = _Forms()
-    found: dict[int, int] = {}
-
-    def so_far() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], ["key", "n"])
-
+    """Sums of the index vectors of every word's neighbours, over a task."""
+    slots, total = _Slots(), np.zeros(SLOTS * WIDTH, np.int32)
     for batch in small_batches(batches, BATCH):
-        if len(found) > HELD:  # Spark adds up what is given out in parts
-            yield so_far()
-            found.clear()
-        keys = []
         for text in batch.column(0).fill_null("").to_pylist():
-            words = split_words(text)
-            forms = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-            pairs = _pairs(forms)
-            keys += [forms[:-1] // KINDS * PAIRS + pairs, forms[1:] // KINDS * PAIRS + pairs]
-        if keys:
-            values, counts = np.unique(np.concatenate(keys), return_counts=True)
-            for value, count in zip(values.tolist(), counts.tolist(), strict=True):
-                found[value] = found.get(value, 0) + count
-    yield so_far()
+            words = slots.of(text)
+            for apart in range(1, REACH + 1):
+                left, right = words[:-apart], words[apart:]
+                for k in range(MARKS):
+                    np.add.at(total, left * WIDTH + _PLACE[right, k], _SIGN[right, k])
+                    np.add.at(total, right * WIDTH + _PLACE[left, k], _SIGN[left, k])
+    yield from _chunks({n: chunk for n, chunk in enumerate(total.reshape(-1, CHUNK * WIDTH)) if chunk.any()})
+
+
+def _chunks(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    if sums:
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([c.tobytes() for c in sums.values()], pa.binary())], ["chunk", "sums"])
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word vectors from the sums of all tasks; logarithms keep frequent neighbours from drowning the others."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for chunk, sums in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            total[chunk] = total.get(chunk, 0) + np.frombuffer(sums.as_buffer(), np.int32).astype(np.int64)
+    yield from _chunks({n: (np.sign(c) * np.log1p(np.abs(c))).astype(np.float32) for n, c in total.items()})
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
-    """Random-indexing vectors of all word forms, from every text of ``docs``.
+    """Random-indexing vectors of all words, from every text of ``docs``.
 
-    The number of forms is fixed, so the table that reaches the driver has a
-    bounded size.
+    The table has ``SLOTS`` rows whatever the corpus, so what reaches the driver has
+    a fixed size; words beyond that number share rows.
     """
-    counts = docs.select(F.col("text").cast("string")).mapInArrow(_company, "key bigint, n bigint")
-    # Each form's vector is summed on the executors: one row a form comes back.
-    counts = counts.groupBy("key").agg(F.sum("n").alias("n"))
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((FORMS, WIDTH), np.float64)
-        for batch in batches:
-            key, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            np.add.at(total, key // PAIRS, _INDEX[key % PAIRS] * np.log1p(n)[:, None])
-        form = np.flatnonzero(np.abs(total).sum(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(form), pa.array(list(total[form]), pa.list_(pa.float64()))], ["form", "vector"])
-
-    table = np.zeros((FORMS, WIDTH), np.float32)
-    parts = counts.mapInArrow(vectors, "form bigint, vector array<double>")
-    place = F.posexplode("vector").alias("at", "x")
-    parts = parts.select("form", place).groupBy("form", "at").agg(F.sum("x").alias("x"))
-    rows = parts.groupBy("form").agg(F.sort_array(F.collect_list(F.struct("at", "x"))).alias("v")).select("form", "v.x")
-    for row in rows.collect():
-        table[row["form"]] = row["x"]
+    sums = docs.select(F.col("text").cast("string")).mapInArrow(_company, "chunk int, sums binary")
+    table = np.zeros((SLOTS // CHUNK, CHUNK * WIDTH), np.float32)
+    for row in sums.repartition("chunk").mapInArrow(_added, "chunk int, sums binary").toLocalIterator():
+        table[row["chunk"]] = np.frombuffer(row["sums"], np.float32)
+    table = table.reshape(SLOTS, WIDTH)
+    used = table.any(axis=1)
+    if used.any():
+        table[used] -= table[used].mean(axis=0)
     return table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
 
 
-def _document_vector(text: str, numbers: _Forms, vectors: np.ndarray) -> np.ndarray:
-    words = split_words(text)
-    out = np.zeros(2 * WIDTH + 2, np.float32)
-    if words:
-        forms = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-        used = np.bincount(forms // KINDS, minlength=FORMS)
-        at = np.flatnonzero(used)
-        out[:WIDTH] = used[at] @ vectors[at] / len(words)
-        if len(words) > 1:
-            pairs, n = np.unique(_pairs(forms), return_counts=True)
-            out[WIDTH : 2 * WIDTH] = n @ _INDEX[pairs] / (len(words) - 1)
-        out[-2] = math.log(len(words))
-        out[-1] = len(text) / len(words) / 10
+def _document_vector(text: str, slots: _Slots, vectors: np.ndarray) -> np.ndarray:
+    words = slots.of(text)
+    out = np.zeros(FEATURES, np.float32)
+    if len(words):
+        at, n = np.unique(words, return_counts=True)
+        out[:WIDTH] = n @ vectors[at] / len(words)
+        out[-4:] = math.log(len(words)), len(text) / len(words) / 10, len(at) / len(words), np.mean(words[1:] == words[:-1]) if len(words) > 1 else 0
     return out
 
 
@@ -220,27 +186,26 @@ def score_quality(docs: DataFrame, training: DataFrame, labels: DataFrame, sampl
     kind = docs.schema["doc_id"].dataType.simpleString()
     chosen = sample_labels(labels, "quality", sample)
     vectors = word_vectors(training)
-    width = 2 * WIDTH + 2
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = _Forms()
+        slots = _Slots()
         for batch in small_batches(batches, BATCH):
-            rows = [_document_vector(t, numbers, vectors).tobytes() for t in batch.column(1).fill_null("").to_pylist()]
+            rows = [_document_vector(t, slots, vectors).tobytes() for t in batch.column(1).fill_null("").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["label", "x"])
 
     known = training.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
     rows = known.select(F.col("label").cast("double"), "text").mapInArrow(examples, "label double, x binary").collect()
     rows.sort()
     y = np.array([r["label"] for r in rows])
-    x = np.frombuffer(b"".join(r["x"] for r in rows), np.float32).reshape(-1, width).astype(np.float64)
+    x = np.frombuffer(b"".join(r["x"] for r in rows), np.float32).reshape(-1, FEATURES).astype(np.float64)
     net = train_network(x, y) if len(set(y)) > 1 else None
     fixed = float(y.mean()) if len(y) else 0.5
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = _Forms()
+        slots = _Slots()
         for batch in small_batches(batches, BATCH):
             texts = batch.column(1).fill_null("").to_pylist()
-            x = np.array([_document_vector(t, numbers, vectors) for t in texts]).reshape(-1, width)
+            x = np.array([_document_vector(t, slots, vectors) for t in texts]).reshape(-1, FEATURES)
             result = net.probability(x) if net else np.full(len(texts), fixed)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(result.astype(np.float64))], ["doc_id", "score"])
 
