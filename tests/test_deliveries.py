@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voxsky.operators.blocks import overlay, retile, volume_tiles
+from voxsky.operators.correlation import correlate_volumes
 from voxsky.plans import deliveries
 from voxsky.sources import fits
 
@@ -113,6 +114,36 @@ def test_scans_in_parts_become_whole(spark, folder):
     assert set(report) == {p.split("/")[-2] for p in files}
 
 
+def pearson(a: np.ndarray, b: np.ndarray) -> tuple[int, float | None]:
+    both = np.isfinite(a) & np.isfinite(b)
+    a, b = a[both].astype(np.float64), b[both].astype(np.float64)
+    if len(a) < 2 or a.min() == a.max() or b.min() == b.max():
+        return len(a), None
+    return len(a), pytest.approx(np.corrcoef(a, b)[0, 1], abs=1e-9)
+
+
+def test_volumes_of_delivered_scans_are_correlated(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    scans = joined({r.path: bytes(r.content) for r in spark.read.parquet(f"{root}/scan_nifti.parquet").collect()})
+    found = {(r.subject, r.vol_a, r.vol_b): (r.n_voxels, r.correlation) for r in deliveries.scan_volume_correlation(spark, root).collect()}
+    assert found == {(s, a, b): pearson(v[..., a], v[..., b]) for s, v in scans.items() for b in range(v.shape[3]) for a in range(b)}
+
+
+def test_correlation_of_volumes_with_missing_and_constant_values(spark):
+    rng = np.random.default_rng(8)
+    volume = rng.normal(size=(60, 7)).astype(np.float32)
+    volume[:, 1] = 3 * volume[:, 0] + 1e4  # scaled and shifted
+    volume[:, 2] = 0.1  # constant
+    volume[rng.random((60, 7)) < 0.2] = np.nan
+    volume[:, 4] = np.where(np.isfinite(volume[:, 3]), 0.3, rng.normal(size=60))  # constant where the volume before it is known
+    volume[1:, 5], volume[:, 6] = np.inf, np.nan  # one value; none
+    rows = [("s", 7, volume[i : i + n].ravel().tolist()) for i, n in ((0, 25), (25, 30), (55, 5))]
+    blocks = spark.createDataFrame(rows, "subject string, n_vols int, values array<float>").repartition(3)
+    found = {(r.vol_a, r.vol_b): (r.n_voxels, r.correlation) for r in correlate_volumes(blocks, ["subject"]).collect()}
+    expected = {(a, b): pearson(volume[:, a], volume[:, b]) for b in range(7) for a in range(b)}
+    assert found == expected and found[3, 4][1] is None and found[0, 1][1] > 0.999
+
+
 def test_volumes_from_any_tiles_give_the_same_blocks(spark):
     volume = np.random.default_rng(3).normal(size=(7, 5, 6, 3)).astype(np.float32)
 

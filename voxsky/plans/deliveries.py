@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from voxsky.functions.scalar import is_finite
 from voxsky.operators.blocks import ORIGIN, SHAPE, overlay, retile, volume_tiles
+from voxsky.operators.correlation import correlate_volumes
 from voxsky.operators.tiles import tiles_to_cells
 from voxsky.plans.exposures import exposure_cells
 from voxsky.plans.flux import flux_cells_redimension
@@ -222,6 +223,11 @@ def scan_parts_concat(spark: SparkSession, root: str) -> DataFrame:
     return concat_scans(*decode_scans(delivered_files(spark, root, "scan_nifti")))
 
 
+def scan_volume_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of every two volumes of each whole scan; moved or spoiled volumes stand out by low values."""
+    return correlate_volumes(scan_parts_concat(spark, root), ["subject"])
+
+
 def scan_parts_report(spark: SparkSession, root: str) -> DataFrame:
     """Which delivered scans are whole, miss volumes, or have parts that don't fit together."""
     parts, _ = decode_scans(delivered_files(spark, root, "scan_nifti"))
