@@ -27,8 +27,8 @@ SLOTS = 1 << 17
 WIDTH = 48
 MARKS = 4
 REACH = 2
-# Slots whose sums travel in one row.
-CHUNK = 64
+# Slots whose sums travel in one row, in the smallest type that holds them.
+CHUNK = 16
 FEATURES = WIDTH + 4
 # Bytes of text that are split into words together.
 BATCH = 4 << 20
@@ -68,7 +68,9 @@ def _company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for k in range(MARKS):
                     np.add.at(total, left * WIDTH + _PLACE[right, k], _SIGN[right, k])
                     np.add.at(total, right * WIDTH + _PLACE[left, k], _SIGN[left, k])
-    yield from _chunks({n: chunk for n, chunk in enumerate(total.reshape(-1, CHUNK * WIDTH)) if chunk.any()})
+    chunks = total.reshape(-1, CHUNK * WIDTH)
+    most = np.abs(chunks).max(axis=1)
+    yield from _chunks({n: chunks[n].astype(np.min_scalar_type(-1 - int(most[n]))) for n in np.flatnonzero(most).tolist()})
 
 
 def _chunks(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +83,7 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for chunk, sums in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            total[chunk] = total.get(chunk, 0) + np.frombuffer(sums.as_buffer(), np.int32).astype(np.int64)
+            total[chunk] = total.get(chunk, 0) + np.frombuffer(sums.as_buffer(), f"i{len(sums.as_buffer()) // (CHUNK * WIDTH)}").astype(np.int64)
     yield from _chunks({n: (np.sign(c) * np.log1p(np.abs(c))).astype(np.float32) for n, c in total.items()})
 
 
