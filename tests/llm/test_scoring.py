@@ -10,7 +10,7 @@ import pytest
 from voxsky.llm import queries
 from voxsky.llm.language_id import identify_language
 from voxsky.llm.quality import score_quality
-from voxsky.llm.toxicity import score_toxicity
+from voxsky.llm.toxicity import GRAMMAR, NEGATION, PATTERNS, TARGET, THREAT, pattern_counts, score_toxicity
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +73,19 @@ def test_negation_and_reports_soften_a_clause(spark):
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
     score = {r.doc_id: r.score for r in score_toxicity(docs, docs, labels).collect()}
     assert score[0] > 0.5 and score[0] > score[1] > score[2]
+
+
+def test_negated_threats_are_none():
+    lexicon = {b"not": NEGATION, b"hurt": THREAT, b"kill": THREAT, b"you": TARGET}
+    shown = lambda text: {name for name, n in zip(PATTERNS, pattern_counts(text, lexicon), strict=True) if n}
+    assert shown(b"I will hurt you.") == {"threat", "threat at someone"}
+    assert shown(b"I will not hurt you.") == {"negated", "threat", "threat at someone"}
+    # The second threat of a clause is not negated, so it counts as plainly as the first is denied.
+    states = [0]
+    passed = []
+    for symbol in (NEGATION, THREAT, THREAT, TARGET):
+        state, out = GRAMMAR[states[-1], symbol]
+        states.append(state)
+        passed.append(out)
+    assert passed[1:] == [("negated", "threat"), "threat", "threat at someone"]
+    assert GRAMMAR[GRAMMAR[GRAMMAR[0, NEGATION][0], THREAT][0], TARGET][1] == ("negated", "threat at someone")

@@ -57,6 +57,13 @@ AIMED: Transducer = {
 }
 # A negation covers the next pattern of the clause.
 NEGATED: Transducer = {(0, NEGATION): (1, OTHER), (1, NEGATION): (0, OTHER)} | {(1, p): (0, ("negated", p)) for p in _NAMES[:4]}
+# A negated threat stays one when the clause goes on to say at whom.
+NEGATED |= {
+    (1, "threat"): (2, ("negated", "threat")),
+    (2, "threat at someone"): (0, ("negated", "threat at someone")),
+    (2, "threat"): (0, "threat"),
+    (2, NEGATION): (1, OTHER),
+}
 # A verb of saying puts the rest of the clause in someone else's mouth.
 REPORTED: Transducer = {(0, REPORT): (1, OTHER)} | {
     (1, p): (1, ("reported", p)) for p in [*_NAMES[:4], *(("negated", q) for q in _NAMES[:4])]
