@@ -10,7 +10,7 @@ import pytest
 from voxsky.plans import dwi, sources
 from voxsky.plans.exposures import zero_point_scale_of
 from voxsky.plans.stack import coadd_footprints, coadd_provenance, good_cell, stack_cells_redimension, stack_weighted_coadd
-from voxsky.plans.survey import ccd_warp_to_patch, coadd_of, coadd_psf_model, mosaic_of, observing_log, to_zero_point
+from voxsky.plans.survey import ccd_warp_to_patch, coadd_of, coadd_psf_model, mosaic_of, observing_log, psf_match_of, to_zero_point
 from voxsky.sources.tables import SCHEMAS
 
 
@@ -115,6 +115,14 @@ def test_denoised_text_keeps_every_line_in_place(spark):
     assert got == first | second | blank | {("l", 0, 0, 0, 0): 3.0, ("l", 0, 0, 0, 1): 4.0}
 
 
+def test_tiny_difference_of_widths_smooths_nothing(spark):
+    # A kernel this narrow has no weight left one pixel away.
+    shape = "visit string, ccd int, tract_id int, patch_id bigint, gx int, gy int, image double, variance double, mask int, weight_sum double"
+    warps = spark.createDataFrame([("a", 1, 0, 7, 5, 5, 3.0, 2.0, 0, 1.0), ("b", 1, 0, 7, 6, 5, 4.0, 1.0, 0, 1.0)], shape)
+    psf = spark.createDataFrame([("a", 1, 1.5), ("b", 1, 1.5000001)], "visit string, ccd int, psf_sigma double")
+    assert {(r.visit, r.gx): (r.image, r.variance) for r in psf_match_of(warps, psf).collect()} == {("a", 5): (3.0, 2.0), ("b", 6): (4.0, 1.0)}
+
+
 def test_warped_pixels_are_never_broadcast(spark, sf001):
     plan = ccd_warp_to_patch(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join [" in line and line.count("#") > 6]
