@@ -77,6 +77,18 @@ def test_converge_matches_python_loop(spark, values, k):
     assert r.n_kept == len(a) and r.passes == passes and math.isclose(r.total, sum(a), rel_tol=1e-9, abs_tol=1e-6)
 
 
+def test_converging_a_pixel_of_very_many_visits(spark):
+    # Longer than an Arrow batch, with outliers that come to light one after the other.
+    n = 150_000
+    cells = spark.range(n).select(F.lit(1).alias("patch_id"), (F.col("id") % 2).alias("x"), F.when(F.col("id") < 12, F.pow(F.lit(40.0), F.col("id") / 2)).otherwise(F.col("id") % 3).alias("v"))
+    got = {r.x: r for r in sigma_clip_converge(cells, ["patch_id", "x"], "v", 5.0, 0).collect()}
+    for x in (0, 1):
+        a, passes = np.array([40.0 ** (i / 2) if i < 12 else i % 3 for i in range(x, n, 2)]), 0
+        while not (keep := abs(a - a.mean()) <= 5 * a.std()).all():
+            a, passes = a[keep], passes + 1
+        assert (got[x].n_kept, got[x].passes) == (len(a), passes) and passes > 2 and math.isclose(got[x].total, a.sum())
+
+
 def test_weighted_mean_and_variance(spark):
     cells = spark.createDataFrame([(1, 1, 1, 1, 10.0, 1.0, 0), (1, 2, 1, 1, 20.0, 4.0, 0)],
                                   "patch_id bigint, t bigint, x bigint, y bigint, v float, variance float, mask int")

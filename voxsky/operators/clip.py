@@ -1,6 +1,6 @@
 """Sigma clipping across a group (a pixel's visits, a visit's pixels).
 
-Two forms, both without Python workers:
+Two forms:
 
 * :func:`sigma_clip` -- a fixed number of passes, each an aggregate of the
   group's mean and standard deviation joined back to the rows and filtered.
@@ -10,17 +10,21 @@ Two forms, both without Python workers:
   The aggregates are partial (map-side combine), and the join keeps one stats
   row per key, so a group with very many rows only makes a longer stream.
 * :func:`sigma_clip_converge` -- repeat until a pass rejects nothing.  The
-  loop is data dependent per group, so each group's values are gathered into
-  one array and iterated with SQL higher-order functions.  Groups are pixels
-  (one value per visit), so an array is bounded by the visit count.
+  loop is data dependent per group, so the rows are sorted by group and
+  clipped in Arrow batches, many groups at a time.  Groups are pixels (one
+  value per visit), so a group is bounded by the visit count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def group_stats(df: DataFrame, by: Sequence[str], value: str, ddof: int = 1) -> DataFrame:
@@ -84,6 +88,38 @@ def sigma_clip(
     return out
 
 
+def _group_starts(table: pa.Table, by: Sequence[str]) -> np.ndarray:
+    """Rows of a table sorted by ``by`` at which a new group starts."""
+    new = np.zeros(max(0, table.num_rows - 1), bool)
+    for name in by:
+        column = table.column(name).combine_chunks()
+        before, after = column.slice(0, len(new)), column.slice(1)
+        new |= pc.fill_null(pc.not_equal(before, after), False).to_numpy(zero_copy_only=False)
+        new |= pc.xor(pc.is_null(before), pc.is_null(after)).to_numpy(zero_copy_only=False)
+    return np.concatenate([[0], np.flatnonzero(new) + 1])
+
+
+def _converge(values: np.ndarray, group: np.ndarray, groups: int, k: float, ddof: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count and sum of the values left in each group, and its passes that removed some."""
+    n_kept, total, passes = np.zeros(groups, np.int64), np.zeros(groups), np.zeros(groups, np.int32)
+    while len(values):
+        n = np.bincount(group, minlength=groups)
+        sums = np.bincount(group, values, groups)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            mean = sums / n
+            sd = np.sqrt(np.bincount(group, (values - mean[group]) ** 2, groups) / (n - ddof))
+        keep = (values >= (mean - k * sd)[group]) & (values <= (mean + k * sd)[group])
+        left = np.bincount(group[keep], minlength=groups)
+        # Inclusive bounds always keep a value in exact arithmetic; if rounding of
+        # the mean rejects every value (a constant group), the group is kept whole.
+        done = (n > 0) & ((left == n) | (left == 0))
+        n_kept[done], total[done] = n[done], sums[done]
+        passes += (n > 0) & ~done
+        keep &= ~done[group]
+        values, group = values[keep], group[keep]
+    return n_kept, total, passes
+
+
 def sigma_clip_converge(df: DataFrame, by: Sequence[str], value: str, k: float = 5.0, ddof: int = 0) -> DataFrame:
     """Clip with inclusive bounds until a pass removes nothing, per group.
 
@@ -91,42 +127,35 @@ def sigma_clip_converge(df: DataFrame, by: Sequence[str], value: str, k: float =
     double) and ``passes`` (passes that removed at least one value).  A value
     rejected in one pass is removed, never replaced.
 
-    Each pass is three steps of one ``aggregate`` over ``sequence``: the mean,
-    then the standard deviation about it, then the filter.  A group of n
-    values needs at most n passes, so ``3 n`` steps always reach the fixed
-    point; steps after convergence return the accumulator unchanged.
-    """
-    n_div = "size(acc.a)" if ddof == 0 else f"(size(acc.a) - {int(ddof)})"
-    within = f"filter(acc.a, x -> x >= acc.m - {float(k)} * acc.s AND x <= acc.m + {float(k)} * acc.s)"
-    # Inclusive bounds always keep a value in exact arithmetic; if rounding of
-    # the mean rejects every value (a constant group), the group is kept whole.
-    kept = f"IF(size({within}) = 0, acc.a, {within})"
-    step = f"""
-      CASE
-        WHEN acc.done THEN acc
-        WHEN acc.phase = 0 THEN named_struct(
-          'a', acc.a, 'm', aggregate(acc.a, 0D, (t, x) -> t + x) / size(acc.a), 's', acc.s,
-          'p', acc.p, 'done', acc.done, 'phase', 1)
-        WHEN acc.phase = 1 THEN named_struct(
-          'a', acc.a, 'm', acc.m,
-          's', sqrt(aggregate(acc.a, 0D, (t, x) -> t + (x - acc.m) * (x - acc.m)) / {n_div}),
-          'p', acc.p, 'done', acc.done, 'phase', 2)
-        ELSE named_struct(
-          'a', {kept}, 'm', acc.m, 's', acc.s,
-          'p', acc.p + IF(size({kept}) < size(acc.a), 1, 0),
-          'done', size({kept}) = size(acc.a), 'phase', 0)
-      END
-    """
-    loop = f"""
-      aggregate(sequence(1, 3 * size(_vals)),
-                named_struct('a', _vals, 'm', 0D, 's', 0D, 'p', 0, 'done', false, 'phase', 0),
-                (acc, i) -> {step})
+    A pass handles all groups of a batch at once and goes on with those that
+    it changed, so its cost is in proportion to the values still at stake.
     """
-    g = df.groupBy(*by).agg(F.collect_list(F.col(value).cast("double")).alias("_vals"))
-    res = g.select(*by, F.expr(loop).alias("_r"))
-    return res.select(
-        *by,
-        F.size("_r.a").cast("bigint").alias("n_kept"),
-        F.aggregate("_r.a", F.lit(0.0).cast("double"), lambda t, x: t + x).alias("total"),
-        F.col("_r.p").cast("int").alias("passes"),
-    )
+    by = list(by)
+
+    def clipped(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        group = np.repeat(np.arange(len(starts)), np.diff([*starts, table.num_rows]))
+        column = table.column("_v").combine_chunks()
+        known = column.is_valid().to_numpy(zero_copy_only=False)
+        found = _converge(column.drop_null().to_numpy(), group[known], len(starts), k, ddof)
+        keys = table.select(by).take(pa.array(starts)).combine_chunks()
+        return pa.RecordBatch.from_arrays([*(keys.column(c).combine_chunks() for c in by), *map(pa.array, found)], [*by, "n_kept", "total", "passes"])
+
+    def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch])
+            table = table if held is None else pa.concat_tables([held, table])
+            starts = _group_starts(table, by)
+            # The last group may go on in the next batch.
+            if len(starts) > 1:
+                yield clipped(table.slice(0, starts[-1]), starts[:-1])
+            held = table.slice(starts[-1])
+        if held is not None:
+            yield clipped(held, np.zeros(1, np.int64))
+
+    rows = df.select(*by, F.col(value).cast("double").alias("_v")).repartition(*by).sortWithinPartitions(*by)
+    shape = T.StructType([*(df.schema[c] for c in by), T.StructField("n_kept", T.LongType()), T.StructField("total", T.DoubleType()),
+                          T.StructField("passes", T.IntegerType())])
+    return rows.mapInArrow(fn, shape)
