@@ -250,3 +250,13 @@ def test_coadd_psf_covers_every_patch(spark, sf001):
     rows = survey.coadd_psf_model(spark, sf001).collect()
     assert len(rows) == patches
     assert all(r.min_input_sigma - 1e-9 <= r.psf_sigma <= r.max_input_sigma + 1e-9 for r in rows)
+
+
+def test_many_patches_never_hold_a_full_sketch_each(spark, sf001):
+    visits = stack.patch_distinct_visits_approx(spark, sf001)
+    exact = stack.stack_cells_redimension(spark, sf001).groupBy("patch_id").agg(F.count("*").alias("n"), F.count_distinct("t").alias("visits"))
+    rows = visits.join(exact, "patch_id", "full").collect()
+    assert rows and all(r.n_cells == r.n and abs(r.n_visits_approx - r.visits) <= 0.05 * r.visits for r in rows)
+    # Hash tables of fixed-size sketches don't spill; object aggregates fall back to sorting.
+    plan = visits._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and "approx_count_distinct" not in plan

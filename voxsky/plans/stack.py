@@ -15,6 +15,8 @@ aggregates (weights) shuffle only the small good-variance projection.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -296,9 +298,15 @@ def stitch_stack_patches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def patch_distinct_visits_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Cells per patch (exact) and distinct visits per patch (HyperLogLog++, mergeable)."""
-    return clean_stack(spark, root).groupBy("patch_id").agg(
-        F.count(F.lit(1)).alias("n_cells"), F.approx_count_distinct("t", rsd).cast("bigint").alias("n_visits_approx")
+    """Cells per patch (exact) and distinct visits per patch (HyperLogLog, mergeable).
+
+    A sketch grows with what it has seen, and a task holds few of them at a
+    time, so memory doesn't grow with the number of patches.
+    """
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
+    visits = clean_stack(spark, root).groupBy("patch_id", "t").agg(F.count(F.lit(1)).alias("n"))
+    return visits.groupBy("patch_id").agg(
+        F.sum("n").alias("n_cells"), F.hll_sketch_estimate(F.hll_sketch_agg("t", registers)).alias("n_visits_approx")
     )
 
 
