@@ -103,3 +103,13 @@ def test_replayed_cells_count_once(spark, odd):
     got = stack.plain_coadd_of(jobs._clean_cells_rule(jobs.read_facts(spark, f"{work}/cells", jobs.CELLS_SCHEMA)))
     expected = stack.plain_coadd_of(stack.clean_stack_of(cells))
     assert _rows(got.select("patch_id", "x", "y", "n")) == _rows(expected.select("patch_id", "x", "y", "n"))
+
+
+def _batches(work: str) -> int:
+    return sum(name.isdigit() for name in os.listdir(os.path.join(work, "_checkpoint", "commits")))
+
+
+def test_small_files_of_cells_share_a_batch(spark, odd):
+    folder, work = _split(os.path.join(odd, "stack_cells.parquet"), 5), tempfile.mkdtemp(prefix="stream-f-")
+    got = jobs.run_streaming_coadd(spark, folder, work, max_files_per_trigger=None)
+    assert _batches(work) == 1 and got.count() == stack.stack_plain_coadd(spark, odd).count()

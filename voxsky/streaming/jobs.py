@@ -95,7 +95,7 @@ def coadd_batch(folder: str):
     return handle
 
 
-def run_streaming_coadd(spark: SparkSession, source: str, folder: str | None = None, max_files_per_trigger: int = 1,
+def run_streaming_coadd(spark: SparkSession, source: str, folder: str | None = None, max_files_per_trigger: int | None = 1,
                         max_batches: int | None = None) -> DataFrame:
     """Per-pixel (n, total) of the clean stack as files of cells arrive."""
     folder = work_dir(spark, "stream-coadd", folder)
@@ -105,7 +105,7 @@ def run_streaming_coadd(spark: SparkSession, source: str, folder: str | None = N
 
 
 def streaming_plain_coadd(spark: SparkSession, root: str) -> DataFrame:
-    return run_streaming_coadd(spark, table_path(root, "stack_cells"))
+    return run_streaming_coadd(spark, table_path(root, "stack_cells"), max_files_per_trigger=None)
 
 
 # --------------------------------------------------------------------------
@@ -190,7 +190,7 @@ def newest_meta(deliveries: DataFrame) -> DataFrame:
 
 
 def run_exposure_quarantine(spark: SparkSession, tiles_source: str, meta_source: str, folder: str | None = None,
-                            max_files_per_trigger: int = 1, max_batches: int | None = None) -> tuple[DataFrame, DataFrame]:
+                            max_files_per_trigger: int | None = 1, max_batches: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Classify exposures as tiles and metadata stream in; returns (good, quarantined) tables."""
     folder = work_dir(spark, "stream-quarantine", folder)
     s = _union_kinds(stream_table(spark, tiles_source, "exposure_tiles", max_files_per_trigger),
@@ -202,7 +202,7 @@ def run_exposure_quarantine(spark: SparkSession, tiles_source: str, meta_source:
 
 
 def exposure_stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    good, bad = run_exposure_quarantine(spark, table_path(root, "exposure_tiles"), table_path(root, "exposure_meta"))
+    good, bad = run_exposure_quarantine(spark, table_path(root, "exposure_tiles"), table_path(root, "exposure_meta"), max_files_per_trigger=None)
     return good.unionByName(bad).select("visit", "ccd", "status", "n_good")
 
 
@@ -217,7 +217,7 @@ TILE_KEYS = T.StructType([
 
 
 def run_late_meta_join(spark: SparkSession, tiles_source: str, meta_source: str, folder: str | None = None,
-                       max_files_per_trigger: int = 1, max_batches: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = 1, max_batches: int | None = None) -> DataFrame:
     folder = work_dir(spark, "stream-late-join", folder)
     tiles = stream_table(spark, tiles_source, "exposure_tiles", max_files_per_trigger)
     meta = stream_table(spark, meta_source, "exposure_meta", max_files_per_trigger)
@@ -230,7 +230,7 @@ def run_late_meta_join(spark: SparkSession, tiles_source: str, meta_source: str,
 
 def late_meta_tile_join_stream(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct tile with its exposure's newest metadata (or nulls), as streams settle."""
-    return run_late_meta_join(spark, table_path(root, "exposure_tiles"), table_path(root, "exposure_meta")).select(
+    return run_late_meta_join(spark, table_path(root, "exposure_tiles"), table_path(root, "exposure_meta"), max_files_per_trigger=None).select(
         "visit", "ccd", "x0", "y0", "band", "flux_mag0", "meta_received_at")
 
 
@@ -296,7 +296,7 @@ def completeness_batch(spark: SparkSession, folder: str, headers: DataFrame):
 
 
 def run_scan_completeness(spark: SparkSession, tiles_source: str, headers: DataFrame, folder: str | None = None,
-                          max_files_per_trigger: int = 1, max_batches: int | None = None) -> tuple[DataFrame, DataFrame]:
+                          max_files_per_trigger: int | None = 1, max_batches: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Track complete volumes per subject as tiles stream in; returns (readiness, readiness events)."""
     folder = work_dir(spark, "stream-completeness", folder)
     s = stream_table(spark, tiles_source, "dwi_tiles", max_files_per_trigger)
