@@ -113,3 +113,10 @@ def test_small_files_of_cells_share_a_batch(spark, odd):
     folder, work = _split(os.path.join(odd, "stack_cells.parquet"), 5), tempfile.mkdtemp(prefix="stream-f-")
     got = jobs.run_streaming_coadd(spark, folder, work, max_files_per_trigger=None)
     assert _batches(work) == 1 and got.count() == stack.stack_plain_coadd(spark, odd).count()
+
+
+def test_small_files_of_tiles_share_a_batch(spark, odd):
+    folder, work = _split(os.path.join(odd, "dwi_tiles.parquet"), 5), tempfile.mkdtemp(prefix="stream-t-")
+    jobs.run_scan_completeness(spark, folder, dwi.current_headers(spark, odd), work, max_files_per_trigger=None)
+    files = [len([f for f in names if f.endswith(".parquet")]) for path, _, names in os.walk(f"{work}/boxes") if "subject=" in path]
+    assert _batches(work) == 1 and set(files) == {1}

@@ -286,7 +286,7 @@ def completeness_batch(spark: SparkSession, folder: str, headers: DataFrame):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         boxes = batch.select(*DWI_BOXES.names[:-1], F.length("values").alias("n_bytes"))
-        append_facts(boxes, f"{folder}/boxes", "subject")
+        append_facts(boxes.repartition("subject"), f"{folder}/boxes", "subject")
         seen = read_facts(spark, f"{folder}/boxes", DWI_BOXES).join(batch.select("subject").distinct(), "subject", "left_semi")
         known = read_facts(spark, f"{folder}/events", EVENTS)
         newly = completeness_of(judged_boxes(seen, headers), headers).where("complete").join(known, "subject", "left_anti")
@@ -308,6 +308,6 @@ def run_scan_completeness(spark: SparkSession, tiles_source: str, headers: DataF
 def dwi_scan_completeness_stream(spark: SparkSession, root: str) -> DataFrame:
     from voxsky.plans.dwi import current_headers
 
-    readiness, _ = run_scan_completeness(spark, table_path(root, "dwi_tiles"), current_headers(spark, root))
+    readiness, _ = run_scan_completeness(spark, table_path(root, "dwi_tiles"), current_headers(spark, root), max_files_per_trigger=None)
     return readiness.select("subject", "n_complete", "complete")
 
