@@ -8,10 +8,11 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from voxsky.llm.decontaminate import find_passages, words
-from voxsky.llm.nearest import nearest
+from voxsky.llm.nearest import _rank, nearest
 from voxsky.llm.packing import pack, plan_sequences, token_pieces
 from voxsky.llm.private_data import KINDS, find_private_data
 from voxsky.llm.queries import ranks_file
@@ -147,3 +148,20 @@ def test_nearest_vectors_reach_their_recall(spark):
         hits += len({v for _, v in got} & set(np.lexsort((np.arange(3000), -score))[:20]))
     assert hits >= 0.9 * 20 * len(found)
     assert nearest(vectors.limit(0), vectors).count() == 0
+
+
+def test_queries_take_only_their_best_along():
+    rng = np.random.default_rng(9)
+    points, queries = rng.integers(-3, 4, (4000, 8)).astype(float), rng.normal(size=(30, 8)).round()
+    shape = pa.schema([("group", pa.int32()), ("leaf", pa.int32()), ("v", pa.list_(pa.float64())), ("ids", pa.list_(pa.int64())), ("visits", pa.binary())])
+    asked = [{"group": 0, "leaf": -1, "v": q, "ids": [n], "visits": b"\xff" * 16} for n, q in enumerate(queries)]
+    # Two trees lead to every vector, a few at a time.
+    leaves = [{"group": 0, "leaf": tree * 64 + n % 64, "v": points[n], "ids": [n], "visits": None} for tree in (0, 1) for n in range(4000)]
+    rows = asked + sorted(leaves, key=lambda row: row["leaf"])
+    batches = (pa.RecordBatch.from_pylist(rows[k : k + 50], shape) for k in range(0, len(rows), 50))
+    found = defaultdict(list)
+    for batch in _rank(8, 21)(batches):
+        for row in batch.to_pylist():
+            found[row["head"]].append(row["vec_id"])
+    for n, query in enumerate(queries):
+        assert sorted(found[n]) == sorted(np.lexsort((np.arange(4000), -(points @ query)))[:21])

@@ -6,6 +6,11 @@ goes where both halves hold as many.  A query walks all trees at once: one prior
 queue orders the branches of every tree by how far the query lies from the planes on
 the way, and the best leaves are searched.  The vectors in them are ranked by their
 exact inner product.
+
+Vectors are dealt into a fixed number of shares.  The queries go to every share, whose
+vectors stream past them leaf by leaf, and take only their best ones of it along.  So the
+rows that leave a share grow with the queries alone, and a task holds queries and one
+batch of vectors, however large the table is.
 """
 
 from __future__ import annotations
@@ -16,14 +21,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxsky.llm.common import saved, whole_groups
+from voxsky.llm.common import saved
 
 LEAF = 1024
-# Distinct queries that meet the vectors of a leaf in one task.
-LOT = 4096
+# Levels of a tree at most: further down, the sample has too few points to place a cut.
+DEPTH = 7
+SHARES = 24
+# Distinct queries that a task holds, and how many of them and of the vectors are multiplied at once.
+LOT = 1 << 15
+ROWS, COLUMNS = 4096, 1024
 
 
 def _direction(points: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -79,6 +89,97 @@ def search_order(query: np.ndarray, forest: list[tuple[np.ndarray, np.ndarray]],
     return found
 
 
+def _matrix(column: pa.Array, width: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+class _Search:
+    """The best ``keep`` entries that each of some queries has met so far."""
+
+    def __init__(self, queries: pa.Table, width: int, keep: int):
+        self.width, self.keep = width, keep
+        self.heads = pc.list_element(queries.column("ids").combine_chunks(), 0)
+        self.points = _matrix(queries.column("v").combine_chunks(), width)
+        visits = np.frombuffer(b"".join(queries.column("visits").to_pylist()), np.uint8)
+        self.visits = np.unpackbits(visits.reshape(len(queries), -1), axis=1).astype(bool)
+        # Scores below these no longer count.
+        self.limit = np.full(len(queries), -np.inf)
+        self.found: list[pa.Table] = []
+        self.waiting = 0
+
+    def meet(self, leaf: int, vectors: pa.RecordBatch) -> None:
+        """Compare the vectors of a leaf with the queries that visit it."""
+        asking = np.flatnonzero(self.visits[:, leaf])
+        for first in range(0, vectors.num_rows, COLUMNS):
+            part = vectors.slice(first, COLUMNS)
+            points, ids = _matrix(part.column("v"), self.width).T, part.column("ids")
+            for start in range(0, len(asking), ROWS):
+                rows = asking[start : start + ROWS]
+                scores = self.points[rows] @ points
+                new = np.flatnonzero(self.limit[rows] == -np.inf)
+                if len(new) and len(ids) > self.keep:
+                    self.limit[rows[new]] = np.partition(scores[new], -self.keep, axis=1)[:, -self.keep]
+                query, at = np.nonzero(scores >= self.limit[rows, None])
+                self.found.append(pa.table({"query": rows[query], "score": scores[query, at], "ids": ids.take(pa.array(at))}))
+                self.waiting += len(at)
+                if self.waiting > 2 * self.keep * len(self.limit) + ROWS * COLUMNS // 4:
+                    self.sift()
+
+    def sift(self) -> None:
+        """Drop what is no longer among the best; ties go to the entry with the smaller id."""
+        found = pa.concat_tables(self.found).combine_chunks()
+        query, score = found.column("query").to_numpy(), found.column("score").to_numpy()
+        entry = pc.list_element(found.column("ids"), 0).to_numpy()
+        # Trees may lead to one entry twice.
+        order = np.lexsort((entry, query))
+        again = (query[order[1:]] == query[order[:-1]]) & (entry[order[1:]] == entry[order[:-1]])
+        order = np.delete(order, np.flatnonzero(again) + 1)
+        order = order[np.lexsort((entry[order], -score[order], query[order]))]
+        ranked = query[order]
+        place = np.arange(len(ranked)) - np.searchsorted(ranked, ranked)
+        last = order[place == self.keep - 1]
+        self.limit[query[last]] = score[last]
+        self.found, self.waiting = [found.take(pa.array(order[place < self.keep]))], 0
+
+    def best(self) -> Iterator[pa.RecordBatch]:
+        if self.found:
+            self.sift()
+            for batch in self.found[0].to_batches(max_chunksize=ROWS):
+                ids = batch.column("ids")
+                row = pc.list_parent_indices(ids)
+                yield pa.RecordBatch.from_arrays(
+                    [self.heads.take(batch.column("query").take(row)), ids.flatten(), batch.column("score").take(row)], ["head", "vec_id", "score"]
+                )
+
+
+def _rank(width: int, keep: int):
+    """The best entries of each group for its queries, which come first in it."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, asking, search = None, [], None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            groups, leaves = batch.column("group").to_numpy(), batch.column("leaf").to_numpy()
+            new = (groups[1:] != groups[:-1]) | (leaves[1:] != leaves[:-1])
+            bounds = [0, *(np.flatnonzero(new) + 1), len(groups)]
+            for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+                part = batch.slice(start, end - start)
+                if groups[start] != group:
+                    if search:
+                        yield from search.best()
+                    group, asking, search = groups[start], [], None
+                if leaves[start] < 0:
+                    asking.append(part)
+                elif asking:
+                    search = search or _Search(pa.Table.from_batches(asking), width, keep)
+                    search.meet(leaves[start], part)
+        if search:
+            yield from search.best()
+
+    return rows
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 2, share: float = 1.2, sample: int = 20_000) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query, its own row excluded.
 
@@ -118,7 +219,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 2,
     entries = saved(entries, "vectors")
     place = F.pmod(F.xxhash64("v"), F.lit(1_000_000)) < F.lit(int(min(1.0, sample / total) * 1_000_000) + 1)
     points = np.array([r["v"] for r in entries.select("v").filter(place).collect()]).reshape(-1, width)
-    depth = max(0, round(math.log2(max(1, entries.count() / LEAF))))
+    depth = min(DEPTH, max(0, round(math.log2(max(1, entries.count() / LEAF)))))
     rng = np.random.default_rng(2)
     forest = [grow_tree(points, depth, rng) for _ in range(trees)]
     visits = min(trees << depth, math.ceil(share * (1 << depth)))
@@ -128,62 +229,37 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 2,
     heads = saved(heads, "queries")
     lots = max(1, math.ceil(heads.count() / LOT))
 
-    def matrix(column: pa.Array) -> np.ndarray:
-        return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every vector under its leaf of each tree, for each lot of queries."""
         for batch in batches:
-            points = matrix(batch.column(0))
+            points = _matrix(batch.column("v"), width)
             for number, tree in enumerate(forest):
-                leaf = (leaves_of(points, tree) * trees + number) * lots
+                leaf = pa.array((number << depth) + leaves_of(points, tree), pa.int32())
                 for lot in range(lots):
-                    none = pa.nulls(batch.num_rows, batch.column(1).type.value_type)
-                    yield pa.RecordBatch.from_arrays([pa.array(leaf + lot), batch.column(0), batch.column(1), none], ["leaf", "v", "ids", "head"])
+                    group = pa.array(batch.column("share").to_numpy() + lot * SHARES, pa.int32())
+                    none = pa.nulls(batch.num_rows, pa.binary())
+                    yield pa.RecordBatch.from_arrays([group, leaf, batch.column("v"), batch.column("ids"), none], names)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every query under each leaf that it visits."""
+        """Every query with the leaves that it visits, for each share of the vectors."""
         for batch in batches:
-            leaf, row = [], []
-            for number, query in enumerate(matrix(batch.column(0))):
-                for tree, at in search_order(query, forest, visits):
-                    leaf.append((at * trees + tree) * lots + number % lots)
-                    row.append(number)
-            taken = batch.take(pa.array(row, pa.int32()))
-            none = pa.nulls(len(row), pa.list_(batch.column(1).type))
-            yield pa.RecordBatch.from_arrays([pa.array(leaf, pa.int64()), taken.column(0), none, taken.column(1)], ["leaf", "v", "ids", "head"])
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The best vectors of each leaf for each query there."""
-        for table in whole_groups(batches, "leaf"):
-            leaf = table.column("leaf").to_numpy()
-            bounds = [0, *(np.flatnonzero(leaf[1:] != leaf[:-1]) + 1), len(leaf)]
-            for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-                group = table.slice(start, end - start).combine_chunks()
-                own = group.filter(group.column("head").is_null())
-                asking = group.filter(group.column("head").is_valid())
-                if not len(own) or not len(asking):
-                    continue
-                ids = own.column("ids").to_pylist()
-                first = np.array([x[0] for x in ids])
-                scores = matrix(asking.column("v").combine_chunks()) @ matrix(own.column("v").combine_chunks()).T
-                least = np.partition(scores, -k - 1, axis=1)[:, -k - 1] if len(ids) > k + 1 else scores.min(axis=1)
-                heads, found, values = [], [], []
-                for head, row, limit in zip(asking.column("head").to_pylist(), scores, least, strict=True):
-                    at = np.flatnonzero(row >= limit)
-                    best = [(i, row[j]) for j in at[np.lexsort((first[at], -row[at]))] for i in ids[j]]
-                    heads += [head] * len(best)
-                    found += [i for i, _ in best]
-                    values += [s for _, s in best]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(heads, group.column("head").type), pa.array(found, group.column("head").type), pa.array(values, pa.float64())], ["head", "vec_id", "score"]
-                )
+            seen = np.zeros((batch.num_rows, trees << depth), bool)
+            for number, query in enumerate(_matrix(batch.column("v"), width)):
+                tree, leaf = np.array(search_order(query, forest, visits)).T
+                seen[number, (tree << depth) + leaf] = True
+            leaves = pa.array([row.tobytes() for row in np.packbits(seen, axis=1)], pa.binary())
+            first = pa.array(np.full(batch.num_rows, -1), pa.int32())
+            for share in range(SHARES):
+                group = pa.array(batch.column("lot").to_numpy() * SHARES + share, pa.int32())
+                yield pa.RecordBatch.from_arrays([group, first, batch.column("v"), batch.column("ids"), leaves], names)
 
-    shape = f"leaf bigint, v array<double>, ids array<{kind}>, head {kind}"
-    meetings = entries.select("v", "ids").mapInArrow(index, shape).union(heads.select("v", "head").mapInArrow(visit, shape))
-    meetings = meetings.repartition("leaf").sortWithinPartitions("leaf")
-    found = meetings.mapInArrow(rank, f"head {kind}, vec_id {kind}, score double")
-    found = found.groupBy("head", "vec_id").agg(F.max("score").alias("score"))
+    names = ["group", "leaf", "v", "ids", "visits"]
+    shape = f"group int, leaf int, v array<double>, ids array<{kind}>, visits binary"
+    dealt = lambda parts: F.pmod(F.xxhash64("v"), F.lit(parts)).cast("int")
+    meetings = entries.select("v", "ids", dealt(SHARES).alias("share")).mapInArrow(index, shape)
+    meetings = meetings.union(heads.select("v", F.array("head").alias("ids"), dealt(lots).alias("lot")).mapInArrow(visit, shape))
+    meetings = meetings.repartitionById(lots * SHARES, F.col("group")).sortWithinPartitions("group", "leaf")
+    found = meetings.mapInArrow(_rank(width, k + 1), f"head {kind}, vec_id {kind}, score double")
     best = Window.partitionBy("head").orderBy(F.desc("score"), "vec_id")
     found = found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k + 1).drop("rank")
 
