@@ -127,3 +127,9 @@ def test_warped_pixels_are_never_broadcast(spark, sf001):
     plan = ccd_warp_to_patch(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join [" in line and line.count("#") > 6]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_projection_is_written_out_once(spark, sf001):
+    # Written out for each use, its code grows too large to compile and fills the driver's memory.
+    plan = ccd_warp_to_patch(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ATAN2") == 1 and plan.count("ASIN") == 1
