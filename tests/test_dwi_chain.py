@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import numpy_ref as ref
+from voxsky.operators.lstsq import GRADIENTS, _masked_signals
 from voxsky.plans import dwi, dwi_mask
 
 
@@ -109,3 +111,12 @@ def test_denoised_checksums_add_up(spark, sf001):
     assert (sums.n_voxels == n_mask).all()
     assert np.allclose(sums.sum_value.sort_index(), expected.sort_index(), rtol=1e-6)
     assert np.allclose(sums.subject_sum, expected.sum(), rtol=1e-6)
+
+
+def test_few_voxels_are_solved_at_a_time():
+    side, vols = 12, 8
+    row = {"subject": "s", "x0": 0, "y0": 0, "z0": 0, "sx": side, "sy": side, "sz": side, "n_vols": vols}
+    row |= {c: [1.0] * vols for c in GRADIENTS} | {"values": [1.0] * side**3 * vols, "mask": np.ones(side**3).tobytes()}
+    batch = pa.RecordBatch.from_pylist([row])
+    sizes = [len(signal) for *_, signal in _masked_signals([batch])]
+    assert sum(sizes) == side**3 and max(sizes) <= 512
