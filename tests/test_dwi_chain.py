@@ -10,7 +10,7 @@ import pytest
 
 import numpy_ref as ref
 from voxsky.operators.lstsq import GRADIENTS, _masked_signals
-from voxsky.plans import dwi, dwi_mask
+from voxsky.plans import dti, dwi, dwi_mask
 
 
 @pytest.fixture(scope="module")
@@ -113,6 +113,11 @@ def test_denoised_checksums_add_up(spark, sf001):
     assert np.allclose(sums.subject_sum, expected.sum(), rtol=1e-6)
 
 
+def test_histogram_fits_every_voxel_once(spark, sf001):
+    plan = dti.dti_fa_histogram(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow fn(") == 1
+
+
 def test_few_voxels_are_solved_at_a_time():
     side, vols = 12, 8
     row = {"subject": "s", "x0": 0, "y0": 0, "z0": 0, "sx": side, "sy": side, "sz": side, "n_vols": vols}
