@@ -10,7 +10,7 @@ import pytest
 from voxsky.plans import dwi, sources
 from voxsky.plans.exposures import zero_point_scale_of
 from voxsky.plans.stack import coadd_footprints, coadd_provenance, good_cell, stack_cells_redimension, stack_weighted_coadd
-from voxsky.plans.survey import ccd_warp_to_patch, coadd_of, coadd_psf_model, mosaic_of, observing_log, psf_match_of, to_zero_point
+from voxsky.plans.survey import ccd_background_model, ccd_warp_to_patch, coadd_of, coadd_psf_model, mosaic_of, observing_log, psf_match_of, to_zero_point
 from voxsky.sources.tables import SCHEMAS
 
 
@@ -133,3 +133,8 @@ def test_projection_is_written_out_once(spark, sf001):
     # Written out for each use, its code grows too large to compile and fills the driver's memory.
     plan = ccd_warp_to_patch(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ATAN2") == 1 and plan.count("ASIN") == 1
+
+
+def test_background_bins_are_clipped_once(spark, sf001):
+    plan = ccd_background_model(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_keep2" not in plan
