@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
+from voxsky.llm import near_dedup
+from voxsky.llm.components import connected_components
 from voxsky.llm.line_dedup import drop_repeated_chunks
 from voxsky.llm.near_dedup import near_duplicates
 from voxsky.llm.substring_dedup import drop_repeated_passages, sentences
@@ -72,6 +75,18 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_pairs_in_crowded_tree_nodes_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LEAF", 2)
+    monkeypatch.setattr(near_dedup, "CROWD", 3)
+    rng = np.random.default_rng(3)
+    common = rng.integers(0, 256, 64, dtype=np.uint8)
+    # All sketches have much in common, but only those of a pair are alike.
+    sketches = [np.where(rng.random(64) < 0.63, common, rng.integers(0, 256, 64, dtype=np.uint8)).tobytes() for _ in range(600)]
+    nodes = spark.createDataFrame([(i, sketches[i // 2]) for i in range(1200)], "node bigint, sketch binary")
+    group = {r.id: r.component for r in connected_components(near_dedup._candidates(nodes, 0.5, 0.8)).collect()}
+    assert [i for i in range(0, 1200, 2) if group.get(i, i) != group.get(i + 1, i + 1)] == []
+
+
 def test_repeated_chunks_go_and_the_rest_stays(spark):
     rng = random.Random(2)
     shared = [prose(rng, 8) for _ in range(30)]

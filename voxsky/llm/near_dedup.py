@@ -6,18 +6,19 @@
 2. Every node carries a sketch: one byte of the minimum of each of 64 hash
    functions over its set.  In each of several independent trees, nodes branch
    down by selected sketch values.  Similar sets keep meeting on some path,
-   others part; crowded tree nodes branch further, small ones are compared
-   exhaustively by sketch.
+   others part; crowded tree nodes branch further, and whatever then shares a
+   tree node is compared by sketch.
 3. Sets that the sketches call alike form clusters.  Within a cluster the full
-   sets are compared, so every link of the result is exact.  A cluster too
-   large for one task is dealt into blocks that share a few pivot documents;
-   whatever those leave unlinked is compared with every block.
+   sets are compared, so every link of the result is exact.
+
+Tree nodes and clusters too large for one task are dealt into blocks that share a
+few pivot documents; whatever those leave unlinked is compared with every block.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ CANDIDATE_SHARE = 0.62
 # A tree node branches on one sketch value, and on a second in a quarter of cases.
 SECOND_BRANCH = 4
 LEAF = 48
+# Rows of a tree node compared at once if it stays crowded.
+CROWD = 256
 BLOCK = 96
 PIVOTS = 4
 
@@ -242,53 +245,48 @@ def _candidates(nodes: DataFrame, recall: float, similarity: float) -> DataFrame
     shape = f"node {kind}, sketch binary, path bigint"
     depth = _depth(nodes.count())
     level = nodes.select("node", "sketch").mapInArrow(_descend(_trees(depth, recall, similarity), depth), shape)
-    found = []
+
+    def linked(rows: DataFrame) -> DataFrame:
+        return rows.repartition("path").sortWithinPartitions("path").mapInArrow(_compare_sketches, f"a {kind}, b {kind}")
+
+    links = None
     for _ in range(2):
         crowded = saved(level.groupBy("path").count().filter(F.col("count") > LEAF), "crowded")
         if crowded.isEmpty():
-            found.append(level)
-            break
-        found.append(level.join(crowded, "path", "left_anti").select("node", "sketch", "path"))
+            found = linked(level)
+            return found if links is None else links.union(found)
+        small = linked(level.join(crowded, "path", "left_anti").select("node", "sketch", "path"))
+        links = small if links is None else links.union(small)
         inside = level.join(crowded, "path", "left_semi").select("node", "sketch", "path")
         level = saved(inside.mapInArrow(_descend(0, 2), shape), "paths")
-    else:
-        # Rows that stay together this far down resemble each other: blocks of
-        # them, dealt anew in every tree, are linked through those they share.
-        crowded = saved(level.groupBy("path").count(), "crowded")
-        deal = F.pmod(F.xxhash64("node", "path"), F.ceil(F.col("count") / LEAF))
-        found.append(level.join(crowded, "path").select("node", "sketch", F.xxhash64("path", deal).alias("path")))
-    links = None
-    for part in found:
-        pairs = part.repartition("path").sortWithinPartitions("path").mapInArrow(_compare_sketches, f"a {kind}, b {kind}")
-        links = pairs if links is None else links.union(pairs)
-    return links
+    # Rows that stay together this far down resemble each other.
+    groups = level.select("node", F.col("path").alias("cluster"))
+    return links.union(_links_within(groups, nodes.select("node", "sketch"), CROWD, lambda rows: linked(rows.withColumnRenamed("block", "path"))))
 
 
-def _exact_links(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links that hold on the full sets and join all that such links join.
+def _links_within(groups: DataFrame, content: DataFrame, size: int, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that join all that comparing every pair of each group would join.
 
-    ``clusters`` has ``node`` and ``cluster``.  The result may repeat links
-    and holds links of nodes to themselves.
+    ``groups`` has ``node`` and ``cluster``, ``content`` has ``node`` and what
+    ``linked`` compares: it takes both and a ``block``, and returns links ``a``
+    and ``b`` within each block.  A group of more than ``size`` nodes is dealt
+    into blocks.  The result may repeat links.
     """
-    kind = clusters.schema["node"].dataType.simpleString()
     pivots = [F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(PIVOTS)]
-    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"), F.array(*pivots).alias("pivots"))
-    sizes = sizes.withColumn("blocks", F.ceil(F.col("n") / BLOCK))
-    dealt = clusters.join(sizes, "cluster")
+    sizes = groups.groupBy("cluster").agg(F.count("*").alias("n"), F.array(*pivots).alias("pivots"))
+    sizes = sizes.withColumn("blocks", F.ceil(F.col("n") / size))
     own = F.array(F.pmod(F.xxhash64("node"), "blocks"))
     every = F.when(F.array_contains("pivots", F.col("node")), F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    dealt = saved(dealt.select("node", "cluster", "blocks", F.coalesce(every, own).alias("at")), "clusters")
-    texts = docs.join(dealt, docs.doc_id == dealt.node).select("node", "cluster", "blocks", "at", "text")
+    dealt = saved(groups.join(sizes, "cluster").select("node", "cluster", "blocks", F.coalesce(every, own).alias("at")), "clusters")
 
-    def linked(rows: DataFrame, block: Column) -> DataFrame:
-        rows = rows.select("node", "text", block.alias("block")).repartition("block").sortWithinPartitions("block")
-        return rows.mapInArrow(_link_blocks(size, percent), f"a {kind}, b {kind}")
+    def compared(cells: DataFrame, block: Column) -> DataFrame:
+        return linked(cells.select(*content.columns, block.alias("block")))
 
-    first = saved(linked(texts.withColumn("k", F.explode("at")), F.xxhash64("cluster", "k")), "links")
+    first = saved(compared(content.join(dealt, "node").withColumn("k", F.explode("at")), F.xxhash64("cluster", "k")), "links")
     wide = dealt.filter("blocks > 1").select("node", "cluster", "blocks")
     if wide.isEmpty():
         return first
-    # In clusters of several blocks, all but the largest component still have
+    # In groups of several blocks, all but the largest component still have
     # to be held against every block.
     joined = connected_components(first.join(wide, first.a == wide.node, "left_semi"))
     wide = wide.join(joined, wide.node == joined.id, "left").select(
@@ -298,7 +296,7 @@ def _exact_links(docs: DataFrame, clusters: DataFrame, size: int, percent: int)
     parts = wide.groupBy("cluster", "part").count()
     main = parts.groupBy("cluster").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
     rest = wide.join(main, "cluster").filter("part != main").select("node", "cluster", "blocks")
-    lots = rest.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("lots"))
+    lots = rest.groupBy("cluster").agg(F.ceil(F.count("*") / size).alias("lots"))
     rest = rest.join(lots, "cluster").withColumn("lot", F.pmod(F.xxhash64("node", F.lit("lot")), "lots"))
     rest = saved(rest, "rest")
     if rest.isEmpty():
@@ -307,8 +305,22 @@ def _exact_links(docs: DataFrame, clusters: DataFrame, size: int, percent: int)
     all_ = wide.join(lots, "cluster").select("node", "cluster", block.alias("k"), F.explode(upto("lots")).alias("lot"))
     again = rest.select("node", "cluster", F.explode(upto("blocks")).alias("k"), "lot")
     cells = all_.union(again).distinct()
-    few = texts.select("node", "text").join(wide.select("node"), "node", "left_semi")
-    return first.union(linked(few.join(cells, "node"), F.xxhash64("cluster", "k", "lot")))
+    few = content.join(wide.select("node"), "node", "left_semi")
+    return first.union(compared(few.join(cells, "node"), F.xxhash64("cluster", "k", "lot")))
+
+
+def _exact_links(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links that hold on the full sets and join all that such links join.
+
+    ``clusters`` has ``node`` and ``cluster``.  The result may repeat links
+    and holds links of nodes to themselves.
+    """
+    kind = clusters.schema["node"].dataType.simpleString()
+
+    def linked(rows: DataFrame) -> DataFrame:
+        return rows.repartition("block").sortWithinPartitions("block").mapInArrow(_link_blocks(size, percent), f"a {kind}, b {kind}")
+
+    return _links_within(clusters, docs.select(F.col("doc_id").alias("node"), "text"), BLOCK, linked)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, recall: float = 0.9999) -> DataFrame:
