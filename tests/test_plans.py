@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from voxsky.plans import dti, dwi, exposures, sky, stack
+from voxsky.plans import dti, dwi, exposures, sky, sources, stack
 
 
 def _plan(df) -> str:
@@ -33,3 +33,8 @@ def test_scan_reads_only_needed_columns(spark, sf01):
     plan = _plan(exposures.visit_zero_point_scale(spark, sf01))
     assert "ReadSchema: struct<visit:string,ccd:int" in plan
     assert "image" not in plan
+
+
+def test_light_curves_clean_the_stack_once(spark, sf01):
+    files = sources.source_light_curves(spark, sf01).inputFiles()
+    assert files and not any("stack_cells" in f for f in files)

@@ -16,12 +16,14 @@ from voxsky.plans.stack import (
     INNER_LO,
     PATCH_SIDE,
     clean_stack,
-    coadd_footprints,
+    footprints_of,
     good_cell,
     provenance_of,
     stack_weighted_coadd,
     visit_weights_of,
+    weighted_coadd_of,
 )
+from voxsky.plans.stages import saved
 from voxsky.plans.survey import coadd_psf_model, observing_log
 
 
@@ -112,6 +114,9 @@ def light_curves_of(sources: DataFrame, cells: DataFrame, visits: DataFrame) ->
 
 def source_light_curves(spark: SparkSession, root: str) -> DataFrame:
     """Brightness of every co-add source over time, to find variable and vanishing objects."""
-    cells = clean_stack(spark, root)
-    used = provenance_of(cells, visit_weights_of(cells)).where("used").select("patch_id", "t")
-    return light_curves_of(coadd_footprints(spark, root).where("inner"), cells, used.join(observing_log(spark, root), "t"))
+    # The weights, the co-add and the measurement all read the cells.
+    cells = saved(clean_stack(spark, root), "cells")
+    weights = saved(visit_weights_of(cells), "weights")
+    used = provenance_of(cells, weights).where("used").select("patch_id", "t")
+    sources = footprints_of(weighted_coadd_of(cells, weights)).where("inner")
+    return light_curves_of(sources, cells, used.join(observing_log(spark, root), "t"))
